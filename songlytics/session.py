@@ -76,3 +76,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several later steps read, so a lost executor
+    re-reads the checkpoint instead of recomputing the whole plan.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
