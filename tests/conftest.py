@@ -15,9 +15,7 @@ def spark():
     session = build_session("local[4]", "songlytics-tests", shuffle_partitions=4,
                             spark__driver__memory="4g")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="songlytics-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="songlytics-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
