@@ -10,6 +10,7 @@ to the lower cluster number. No join with the centres is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -59,28 +60,56 @@ def centres_frame(spark: SparkSession, centres: Centres, names: Sequence[str],
 
 
 def sweep(features: DataFrame, cols: Sequence[str], ks: Sequence[int],
-          max_iter: int = 20, seed: int = 42) -> dict[int, Centres]:
-    """Fit one model per k over the same (persisted) features."""
+          max_iter: int = 20, seed: int = 42, parallelism: int = 4) -> dict[int, Centres]:
+    """Fit one model per k over the same persisted features.
+
+    The fits are independent, so they are submitted from a small thread pool
+    and Spark runs their jobs side by side, as MLlib's tuning does.
+    """
     cached = features.select(*cols).persist()
     try:
-        return {k: fit_centres(cached, cols, k, max_iter, seed) for k in ks}
+        cached.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {k: pool.submit(fit_centres, cached, cols, k, max_iter, seed) for k in ks}
+            return {k: f.result() for k, f in futures.items()}
     finally:
         cached.unpersist()
 
 
+def nearest_in(cols: Sequence[str], centres: F.Column) -> F.Column:
+    """struct(dist2, cluster) of the nearest of ``centres`` (array<array<double>>).
+
+    Same arithmetic as :func:`nearest_centre`, evaluated by a higher-order
+    function so the generated code does not grow with the number of centres.
+    """
+    point = [F.col(c) for c in cols]
+
+    def dist2(c: F.Column) -> F.Column:
+        terms = [(p - c[i]) * (p - c[i]) for i, p in enumerate(point)]
+        out = terms[0]
+        for t in terms[1:]:
+            out = out + t
+        return out
+
+    return F.array_min(F.transform(
+        centres, lambda c, i: F.struct(dist2(c).alias("dist2"), i.alias("cluster"))))
+
+
 def sweep_members(features: DataFrame, cols: Sequence[str],
                   fits: dict[int, Centres]) -> DataFrame:
     """(k, cluster, members, sse) for every fit in one pass over the songs.
 
-    Each song carries its nearest centre under every k in one array, which is
-    exploded and aggregated; partial aggregation keeps the shuffle at one row
-    per (k, cluster) per partition.
+    Each song is repeated once per k, finds its nearest centre among that
+    fit's centres (looked up from a literal map k -> centres), and the rows
+    are aggregated; partial aggregation keeps the shuffle at one row per
+    (k, cluster) per partition.
     """
-    per_k = [F.struct(F.lit(k).alias("k"), nearest_centre(cols, c).alias("best"))
-             for k, c in sorted(fits.items())]
-    rows = features.select(F.explode(F.array(*per_k)).alias("a")).select(
-        F.col("a.k").alias("k"), F.col("a.best.cluster").cast("int").alias("cluster"),
-        F.col("a.best.dist2").alias("dist2"))
+    table = F.create_map(*[x for k, c in sorted(fits.items()) for x in (
+        F.lit(k), F.array(*[F.array(*[F.lit(float(v)) for v in centre]) for centre in c]))])
+    rows = (features.select(*cols, F.explode(F.array(*[F.lit(k) for k in sorted(fits)])).alias("k"))
+            .withColumn("best", nearest_in(cols, F.element_at(table, F.col("k"))))
+            .select("k", F.col("best.cluster").cast("int").alias("cluster"),
+                    F.col("best.dist2").alias("dist2")))
     return rows.groupBy("k", "cluster").agg(
         F.count("*").alias("members"), F.sum("dist2").alias("sse"))
 

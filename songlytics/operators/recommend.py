@@ -46,7 +46,10 @@ def seed_neighbours(spark: SparkSession, seeds: DataFrame, clustered: DataFrame,
 def recommend(spark: SparkSession, plays: DataFrame, clustered: DataFrame,
               titles: DataFrame, n_seeds: int = 3, k: int = 4,
               include_seed: bool = True) -> DataFrame:
-    """(user_id, seed_rank, rank, seed_id, seed_plays, song_id, score, title)."""
+    """(user_id, seed_rank, rank, seed_id, seed_plays, song_id, score, title).
+
+    ``titles`` maps song_id to the columns to attach (normally ``title``).
+    """
     seeds = top_seeds(plays, clustered, n_seeds)
     lists = bounded_broadcast(seed_neighbours(spark, seeds, clustered, k, include_seed),
                               MAX_BROADCAST_LISTS)
@@ -55,7 +58,7 @@ def recommend(spark: SparkSession, plays: DataFrame, clustered: DataFrame,
             .join(lists, "seed_id")
             .join(titles, "song_id", "left")
             .select("user_id", "seed_rank", "rank", "seed_id", "seed_plays", "song_id",
-                    "score", "title"))
+                    "score", *[c for c in titles.columns if c != "song_id"]))
 
 
 def rerank(spark: SparkSession, plays: DataFrame, clustered: DataFrame,
