@@ -123,11 +123,15 @@ def decode(valid: DataFrame, vocab: DataFrame) -> DataFrame:
             F.split(p, ":", -1).getItem(0).cast("int").alias("idx"),
             i.alias("pos"),
             F.split(p, ":", -1).getItem(1).cast("int").alias("cnt")))
-    ordered = F.array_sort(entries)
-    last = F.filter(ordered, lambda x, i: (i == F.size(ordered) - 1)
-                    | (F.get(ordered, i + 1).getField("idx") != x.getField("idx")))
-    exploded = valid.select("file_name", "line_no", "track_id", "lyrics_id",
-                            F.explode_outer(last).alias("e"))
+    # The sorted array is a column of its own, so the lambda below reads it
+    # instead of re-sorting it for every element.
+    ordered = valid.select("file_name", "line_no", "track_id", "lyrics_id",
+                           F.array_sort(entries).alias("sorted"))
+    s = F.col("sorted")
+    last = F.filter(s, lambda x, i: (i == F.size(s) - 1)
+                    | (F.get(s, i + 1).getField("idx") != x.getField("idx")))
+    exploded = ordered.select("file_name", "line_no", "track_id", "lyrics_id",
+                              F.explode_outer(last).alias("e"))
     words = bounded_broadcast(vocab, MAX_BROADCAST_VOCABULARY)
     return (exploded
             .select("file_name", "line_no", "track_id", "lyrics_id",
