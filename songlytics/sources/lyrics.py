@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from songlytics.session import bounded_broadcast
 
 INTEGER = r"^[+-]?[0-9]+$"
+# A pair list made of unsigned index:count pairs only (or nothing).
+PLAIN_PAIRS = r"^([0-9]+:[0-9]+(,[0-9]+:[0-9]+)*)?$"
 # Blanks and carriage returns around a line are not part of its content.
 EDGE_BLANKS = r"^[ \r]+|[ \r]+$"
 # Vocabulary rows broadcast to every task at most (files x words per file).
@@ -89,9 +91,19 @@ def check_lines(lines: DataFrame) -> ParsedLyrics:
         F.slice(parts, 3, F.greatest(F.size(parts) - 2, F.lit(0))).alias("pairs"))
     joined = split.join(sizes, "file_name", "left")
     lyrics_id = F.col("lyrics_text").try_cast("bigint")
-    first_bad_pair = F.get(
+    # Fast path for the common case: all pairs are plain digits:digits and
+    # every index is inside the vocabulary. Only lines failing it pay for the
+    # pair-by-pair reasons below.
+    pairs_text = F.array_join("pairs", ",")
+    indexes = F.transform("pairs", lambda p: F.substring_index(p, ":", 1).try_cast("bigint"))
+    plain = (F.coalesce(pairs_text.rlike(PLAIN_PAIRS), F.lit(False))
+             & (F.coalesce(F.array_max(indexes), F.lit(1)) <= F.col("vocab_size"))
+             & (F.coalesce(F.array_min(indexes), F.lit(1)) >= 1)
+             & F.forall(F.transform("pairs", lambda p: F.substring_index(p, ":", -1)
+                                    .try_cast("int").isNotNull()), lambda ok: ok))
+    first_bad_pair = F.when(plain, F.lit(None).cast("string")).otherwise(F.get(
         F.filter(F.transform("pairs", lambda p: _pair_reason(p, F.col("vocab_size"))),
-                 lambda r: r.isNotNull()), 0)
+                 lambda r: r.isNotNull()), 0))
     reason = (F.when(F.col("vocab_size").isNull(), "no vocabulary")
               .when(~F.coalesce(F.col("lyrics_text").rlike(INTEGER), F.lit(False))
                     | lyrics_id.isNull(), "bad lyrics id")
@@ -118,20 +130,26 @@ def decode(valid: DataFrame, vocab: DataFrame) -> DataFrame:
     the last entry of each index, so a repeated index keeps its last count
     without a shuffle. Only then are rows exploded and joined to the words.
     """
-    entries = F.transform(
-        "pairs", lambda p, i: F.struct(
-            F.split(p, ":", -1).getItem(0).cast("int").alias("idx"),
-            i.alias("pos"),
-            F.split(p, ":", -1).getItem(1).cast("int").alias("cnt")))
-    # The sorted array is a column of its own, so the lambda below reads it
-    # instead of re-sorting it for every element.
-    ordered = valid.select("file_name", "line_no", "track_id", "lyrics_id",
-                           F.array_sort(entries).alias("sorted"))
+    text = F.array_join("pairs", ",")
+    idx = F.regexp_extract_all(text, F.lit(r"(?:^|,)([+-]?[0-9]+):"), 1).cast("array<int>")
+    cnt = F.regexp_extract_all(text, F.lit(r":([+-]?[0-9]+)(?:,|$)"), 1).cast("array<int>")
+    staged = valid.select(
+        "file_name", "line_no", "track_id", "lyrics_id",
+        F.arrays_zip(idx.alias("idx"),
+                     F.when(F.size(idx) > 0, F.sequence(F.lit(0), F.size(idx) - 1))
+                     .otherwise(F.array().cast("array<int>")).alias("pos"),
+                     cnt.alias("cnt")).alias("entries"),
+        (F.size(F.array_distinct(idx)) == F.size(idx)).alias("distinct"))
+    # Lines that repeat an index sort their entries by (index, position) into
+    # a column of their own, and the lambda keeps the last of each index.
+    staged = staged.withColumn(
+        "sorted", F.when(~F.col("distinct"), F.array_sort("entries")))
     s = F.col("sorted")
     last = F.filter(s, lambda x, i: (i == F.size(s) - 1)
                     | (F.get(s, i + 1).getField("idx") != x.getField("idx")))
-    exploded = ordered.select("file_name", "line_no", "track_id", "lyrics_id",
-                              F.explode_outer(last).alias("e"))
+    kept = F.when(F.col("distinct"), F.col("entries")).otherwise(last)
+    exploded = staged.select("file_name", "line_no", "track_id", "lyrics_id",
+                             F.explode_outer(kept).alias("e"))
     words = bounded_broadcast(vocab, MAX_BROADCAST_VOCABULARY)
     return (exploded
             .select("file_name", "line_no", "track_id", "lyrics_id",
