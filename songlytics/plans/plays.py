@@ -131,6 +131,31 @@ def catalogue_quality(spark: SparkSession, data_dir: str,
     return report
 
 
+def _catalogue_checks() -> str:
+    from songlytics.operators.quality import _OUT_OF_RANGE, _ZERO_CHECKED
+    from songlytics.sources.tables import TRACKS
+    from pyspark.sql import types as T
+    parts = []
+    for f in TRACKS.fields:
+        parts.append(f"SELECT '{f.name}' AS field, 'null' AS \"check\", count(*) FILTER (WHERE {f.name} IS NULL) AS rows FROM tracks")
+        if isinstance(f.dataType, T.DoubleType):
+            parts.append(f"SELECT '{f.name}', 'nan', count(*) FILTER (WHERE isnan({f.name})) FROM tracks")
+            parts.append(f"SELECT '{f.name}', 'infinite', count(*) FILTER (WHERE isinf({f.name})) FROM tracks")
+    for name in _ZERO_CHECKED:
+        parts.append(f"SELECT '{name}', 'zero', count(*) FILTER (WHERE {name} = 0) FROM tracks")
+    for name, (lo, hi) in _OUT_OF_RANGE.items():
+        parts.append(f"SELECT '{name}', 'out_of_range', count(*) FILTER (WHERE NOT ({name} BETWEEN {lo} AND {hi})) FROM tracks")
+    parts.append("SELECT 'track_id', 'repeated', coalesce(sum(n), 0) FROM "
+                 "(SELECT track_id, count(*) AS n FROM tracks GROUP BY track_id HAVING count(*) > 1)")
+    parts.append("SELECT 'song_id', 'shared_song', coalesce(sum(n), 0) FROM "
+                 "(SELECT song_id, count(*) AS n FROM (SELECT DISTINCT song_id, track_id FROM tracks) "
+                 "GROUP BY song_id HAVING count(*) > 1)")
+    return "\nUNION ALL ".join(parts)
+
+
+CATALOGUE_QUALITY_SQL = _catalogue_checks()
+
+
 def label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, null labels, unknown and unlabelled tracks per label source."""
     genres, styles, tracks = tables(spark, data_dir, "genre_labels", "style_labels", "tracks")
