@@ -79,10 +79,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Used for intermediates that several later steps read, so a lost executor
-    re-reads the checkpoint instead of recomputing the whole plan.
+    Used for intermediates that several later steps read: the plan runs
+    once, its lineage is cut, and a lost executor re-reads the table from
+    shared storage instead of recomputing it. (An eager ``checkpoint()`` of
+    an unpersisted frame would compute it twice.)
     """
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/songlytics/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
