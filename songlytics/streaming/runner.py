@@ -55,6 +55,8 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, target: str,
             stored = stored.join(fresh.select(p).distinct(), p, "left_semi")
         stored = stored.select(*keys)
         fresh = fresh.join(stored, null_safe_keys(fresh, stored, keys), "left_anti")
+    if partition_by:
+        fresh = fresh.hint("rebalance", *partition_by)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,8 +64,12 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, target: str,
 
 
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; the others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df``; the others stay.
+
+    The rebalance hint gathers each partition's rows into few files while
+    letting AQE split a partition that holds a large share of the batch.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(target))
 
 
