@@ -40,7 +40,7 @@ def drop_low_confidence(tracks: DataFrame, threshold: float = 0.5) -> DataFrame:
     conf = F.col("time_signature_confidence")
     keep = conf.isNull() | (~F.isnan(conf) & (conf >= threshold))
     cols = ["track_id", "song_id", "tempo", "time_signature", "time_signature_confidence"]
-    return (distinct_tracks(tracks.select(*cols)).filter(keep)
+    return (distinct_tracks(tracks.select(*cols).filter(keep))
             .withColumn("speed", speed())
             .select("track_id", "song_id", "time_signature",
                     "time_signature_confidence", "speed"))

@@ -49,8 +49,10 @@ def genre_sizes(genre_labels: DataFrame) -> DataFrame:
 def genre_density(tracks: DataFrame, genre_labels: DataFrame,
                   cell_deg: float = 10.0) -> DataFrame:
     """Labelled located tracks per genre and grid cell (floor of degrees / cell)."""
-    located = (distinct_tracks(
-        tracks.select("track_id", "artist_latitude", "artist_longitude"))
+    # Rows sharing a track_id are copies, so filtering before the
+    # de-duplication is equivalent and lets the filter reach the scan.
+    located = distinct_tracks(
+        tracks.select("track_id", "artist_latitude", "artist_longitude")
         .filter(F.col("artist_latitude").isNotNull()
                 & F.col("artist_longitude").isNotNull()))
     cells = (labels(genre_labels).join(located, "track_id")
@@ -78,8 +80,7 @@ def decade(year: str = "year"):
 
 def genre_share_by_decade(tracks: DataFrame, genre_labels: DataFrame) -> DataFrame:
     """Share of each genre among the labelled, dated tracks of each decade."""
-    dated = (distinct_tracks(tracks.select("track_id", "year"))
-             .filter(F.col("year") != 0)
+    dated = (distinct_tracks(tracks.select("track_id", "year").filter(F.col("year") != 0))
              .join(labels(genre_labels), "track_id")
              .withColumn("decade", decade()))
     counts = dated.groupBy("decade", "genre").agg(
@@ -98,7 +99,7 @@ def label_crosstab(genre_labels: DataFrame, style_labels: DataFrame) -> DataFram
 def hotness_by_genre_year(tracks: DataFrame, genre_labels: DataFrame) -> DataFrame:
     """Mean finite song and artist hotness per (genre, year), year 0 dropped."""
     cols = ["track_id", "year", "song_hotttnesss", "artist_hotttnesss"]
-    joined = (distinct_tracks(tracks.select(*cols)).filter(F.col("year") != 0)
+    joined = (distinct_tracks(tracks.select(*cols).filter(F.col("year") != 0))
               .join(labels(genre_labels), "track_id"))
     song = F.when(is_finite("song_hotttnesss"), F.col("song_hotttnesss"))
     artist = F.when(is_finite("artist_hotttnesss"), F.col("artist_hotttnesss"))

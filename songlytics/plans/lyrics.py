@@ -261,7 +261,7 @@ def top_words_approx(spark: SparkSession, data_dir: str, top: int = 50) -> DataF
 def word_decade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten non-stop words of each decade's lyrics and their share."""
     lines, tracks, stops = tables(spark, data_dir, "lyric_lines", "tracks", "stop_words")
-    dated = (distinct_tracks(tracks.select("track_id", "year")).filter(F.col("year") != 0)
+    dated = (distinct_tracks(tracks.select("track_id", "year").filter(F.col("year") != 0))
              .select("track_id", decade().alias("decade")))
     return ops.decade_words(src.track_bags(lines), dated, stops)
 
