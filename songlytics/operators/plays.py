@@ -116,3 +116,25 @@ def genre_listeners_approx(plays: DataFrame, tracks: DataFrame,
             .groupBy("genre").agg(
                 F.approx_count_distinct("user_id", rsd).alias("listeners_approx"),
                 F.sum("plays").alias("plays")))
+
+
+def artist_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plays, listeners, songs played and most-played song per artist.
+
+    A song belongs to the artist of its smallest catalogue track_id; reports
+    of songs outside the catalogue drop out. Reports are reduced to one row
+    per (listener, song) before the catalogue join.
+    """
+    owner = (distinct_tracks(tracks.select("track_id", "song_id", "artist_id"))
+             .groupBy("song_id").agg(F.min(F.struct("track_id", "artist_id")).alias("t"))
+             .select("song_id", F.col("t.artist_id").alias("artist_id")))
+    per_pair = user_song_plays(plays).join(owner, "song_id")
+    per_song = per_pair.groupBy("artist_id", "song_id").agg(F.sum("plays").alias("plays"))
+    top = per_song.groupBy("artist_id").agg(
+        F.min(F.struct((-F.col("plays")).alias("neg"), F.col("song_id"))).getField("song_id")
+        .alias("top_song"),
+        F.count("*").alias("songs"))
+    totals = per_pair.groupBy("artist_id").agg(
+        F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    return totals.join(top, "artist_id").select(
+        "artist_id", "plays", "listeners", "songs", "top_song")

@@ -113,6 +113,24 @@ def genre_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.genre_listeners_approx(plays, tracks, labels)
 
 
+def artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners, songs played and most-played song of every artist."""
+    plays, tracks = tables(spark, data_dir, "play_counts", "tracks")
+    return ops.artist_plays(plays, tracks)
+
+
+ARTIST_PLAYS_SQL = f"""
+WITH o AS (SELECT song_id, arg_min(artist_id, track_id) AS artist_id
+           FROM (SELECT DISTINCT track_id, song_id, artist_id FROM tracks) GROUP BY song_id),
+r AS (SELECT user_id, song_id, play_count, artist_id FROM ({_REPORTS}) JOIN o USING (song_id)),
+s AS (SELECT artist_id, song_id, sum(play_count) AS plays FROM r GROUP BY ALL)
+SELECT artist_id, CAST(sum(play_count) AS BIGINT) AS plays, count(DISTINCT user_id) AS listeners,
+       (SELECT count(*) FROM s WHERE s.artist_id = r.artist_id) AS songs,
+       (SELECT arg_min(song_id, (-plays, song_id)) FROM s WHERE s.artist_id = r.artist_id) AS top_song
+FROM r GROUP BY artist_id
+"""
+
+
 def catalogue_quality(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Null, non-finite and rule-violation counts per catalogue field.

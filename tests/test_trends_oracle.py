@@ -24,6 +24,7 @@ CASES = [
     (plays.user_taste_profile, plays.USER_TASTE_PROFILE_SQL),
     (plays.label_quality, plays.LABEL_QUALITY_SQL),
     (plays.play_quality, plays.PLAY_QUALITY_SQL),
+    (plays.artist_plays, plays.ARTIST_PLAYS_SQL),
 ]
 
 
