@@ -18,8 +18,16 @@ from songlytics.operators.cleaning import (counted_reports, distinct_tracks,
 
 
 def user_song_plays(plays: DataFrame) -> DataFrame:
-    """Counted plays summed per (user_id, song_id), with the report count."""
-    return counted_reports(plays).groupBy("user_id", "song_id").agg(
+    """Counted plays summed per (user_id, song_id), with the report count.
+
+    Reports are hash-partitioned once by (user_id, song_id): removing exact
+    copies and summing per listener and song both group on a superset of
+    those keys, so one exchange serves both. A hit song is spread over its
+    listeners, not gathered in one task.
+    """
+    usable = plays.filter(F.col("play_count") >= 0)
+    reports = usable.repartition("user_id", "song_id").distinct()
+    return reports.groupBy("user_id", "song_id").agg(
         F.sum("play_count").alias("plays"), F.count("*").alias("reports"))
 
 
