@@ -109,7 +109,7 @@ def classify_reports(plays: DataFrame, tracks: DataFrame,
               .when(F.col("play_count") < 0, "negative count")
               .when(F.col("known").isNull(), "unknown song")
               .when(late, "late"))
-    # First copy carries the row's own verdict; the rest are duplicates.
-    verdicts = F.concat(F.array(reason),
+    # The first copy carries the row's own outcome; the rest are duplicates.
+    outcomes = F.concat(F.array(reason),
                         F.array_repeat(F.lit("duplicate"), (F.col("copies") - 1).cast("int")))
-    return checked.select(*cols, F.explode(verdicts).alias("reason"))
+    return checked.select(*cols, F.explode(outcomes).alias("reason"))
