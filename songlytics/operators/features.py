@@ -136,17 +136,66 @@ def scaled_features(tracks: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFr
     return scale_songs(songs, collect_ranges(ranges), keep), ranges
 
 
-def quartile_fences(songs: DataFrame, k: float = 1.5) -> dict[str, tuple[float, float]]:
-    """Inclusive Tukey fences of each raw feature from exact quartiles.
-
-    ``percentile`` interpolates linearly between order statistics at position
-    p * (n - 1). It runs over songs (the catalogue), not over reports.
+def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                      accuracy: int = 10_000) -> dict[str, list[float]]:
+    """Exact percentiles with linear interpolation at position p * (n - 1).
+
+    Two passes, neither holding the values in one task. A Greenwald-Khanna
+    sketch (rank error n / accuracy) brackets the two order statistics each
+    percentile needs; a second aggregate counts the values below each bracket
+    and returns the distinct values inside it with their counts, at most
+    about 4 * (n / accuracy + 2) per bracket whatever the ties. Walking those
+    counts gives the exact order statistics. Columns must hold no nulls.
     """
-    aggs = [F.percentile(F.col(f), [0.25, 0.75]).alias(f) for f in RAW_FEATURES]
-    row = songs.agg(*aggs).first()
+    n = df.count()
+    if n == 0:
+        return {c: [float("nan")] * len(probs) for c in cols}
+    margin = n / accuracy + 2
+    plan = []  # (col, prob index, lower rank, fraction, q_lo, q_hi)
+    for c in cols:
+        for i, p in enumerate(probs):
+            pos = p * (n - 1)
+            lo = int(pos)
+            plan.append((c, i, lo, pos - lo, max(0.0, (lo - margin) / n),
+                         min(1.0, (lo + 1 + margin) / n)))
+    qs = sorted({q for *_, q_lo, q_hi in plan for q in (q_lo, q_hi)})
+    row = df.agg(*[F.percentile_approx(c, qs, accuracy).alias(c) for c in cols]).first()
+    brackets = [(c, i, lo, frac, row[c][qs.index(q_lo)], row[c][qs.index(q_hi)])
+                for c, i, lo, frac, q_lo, q_hi in plan]
+    below = df.agg(*[F.count(F.when(F.col(c) < v_lo, True)).alias(f"b{j}")
+                     for j, (c, _, _, _, v_lo, _) in enumerate(brackets)]).first()
+    # One pass: each row lists the brackets it falls into, then (bracket,
+    # value) pairs are counted with a partial aggregate.
+    hits = F.array(*[F.when(F.col(c).between(v_lo, v_hi),
+                            F.struct(F.lit(j).alias("j"), F.col(c).cast("double").alias("v")))
+                     for j, (c, _, _, _, v_lo, v_hi) in enumerate(brackets)])
+    union = (df.select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
+             .groupBy("h.j", "h.v").count())
+    values: dict[int, list] = {}
+    for r in union.collect():
+        values.setdefault(r["j"], []).append((r["v"], r["count"]))
+    out = {c: [0.0] * len(probs) for c in cols}
+    for j, (c, i, lo, frac, v_lo, v_hi) in enumerate(brackets):
+        rank = below[f"b{j}"]
+        stats = {}
+        for v, cnt in sorted(values.get(j, [])):
+            for target in (lo, lo + 1):
+                if target not in stats and rank <= target < rank + cnt:
+                    stats[target] = v
+            rank += cnt
+        if lo not in stats or (frac > 0 and lo + 1 not in stats):
+            raise RuntimeError("percentile bracket missed its ranks; raise the accuracy")
+        x = stats[lo]
+        out[c][i] = x if frac == 0 else x + frac * (stats[lo + 1] - x)
+    return out
+
+
+def quartile_fences(songs: DataFrame, k: float = 1.5) -> dict[str, tuple[float, float]]:
+    """Inclusive Tukey fences of each raw feature from exact quartiles."""
+    q = exact_percentiles(songs.select(*RAW_FEATURES), RAW_FEATURES, [0.25, 0.75])
     fences = {}
     for f in RAW_FEATURES:
-        q1, q3 = row[f]
+        q1, q3 = q[f]
         fences[f] = (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
     return fences
 

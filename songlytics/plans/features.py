@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from songlytics.operators import features as ops
 from songlytics.plans._io import out_folder, tables, write_table
+from songlytics.session import materialize
 
 # Distinct tracks with the repaired signature and speed, in DuckDB.
 _SPEED = """
@@ -143,9 +144,13 @@ GROUP BY song_id HAVING count(CASE WHEN usable THEN 1 END) > 0
 
 
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs whose raw features fall outside the quartile fences."""
+    """Songs whose raw features fall outside the quartile fences.
+
+    The songs are written once, since the exact quartiles read them in a few
+    passes before the final filter.
+    """
     (tracks,) = tables(spark, data_dir, "tracks")
-    return ops.feature_outliers(ops.usable_songs(tracks))
+    return ops.feature_outliers(materialize(spark, ops.usable_songs(tracks)))
 
 
 def _fence(x: str) -> str:
