@@ -114,12 +114,25 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS, _INVERSES
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+class SpanHasher:
     """64-bit hashes of ``data[start:end]`` for many spans at once."""
-    powers, inverses = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers, self.inverses = _powers(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
+
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of all spans of ``size`` bytes, by start."""
+        count = max(0, len(self.sums) - size)
+        return mix((self.sums[size:] - self.sums[:count]) * self.inverses[:count])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return SpanHasher(data)(starts, ends)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -135,11 +148,6 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def sequence_hash(hashes: np.ndarray) -> np.uint64:
-    """The hash of one whole word sequence, equal to that of a window of its length."""
-    return window_hashes(hashes, len(hashes))[0]
-
-
 def code_points(data: np.ndarray) -> np.ndarray:
     """Marks the first byte of every character of UTF-8 text."""
     return (data & 0xC0) != 0x80
