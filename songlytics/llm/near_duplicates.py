@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from songlytics.llm import textscan
 from songlytics.llm.components import connected_components
+from songlytics.llm.key_filter import KeyFilter
 from songlytics.llm.tables import corpus_table
 from songlytics.session import materialize
 
@@ -38,8 +39,7 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 
-_SIGNATURE_SCHEMA = ("row_id {id_type}, n_shingles bigint, set_id binary, bands array<bigint>, "
-                     "shingles array<bigint>")
+_SIGNATURE_SCHEMA = "row_id {id_type}, n_shingles bigint, set_id binary, text_key bigint, bands array<bigint>"
 
 
 @functools.cache
@@ -93,11 +93,19 @@ def shingle_sets(texts: textscan.Texts) -> Iterator[np.ndarray]:
             yield hashes[:0]
 
 
-def _list_array(parts: list[np.ndarray], missing: np.ndarray | None = None) -> pa.Array:
+def _list_array(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(parts) + 1, np.int32)
     np.cumsum([len(x) for x in parts], out=offsets[1:])
     values = np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets, mask=missing), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def _set_id(shingles: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None
+
+
+def _text_keys(texts: textscan.Texts) -> np.ndarray:
+    return textscan.span_hashes(texts.data, texts.offsets[:-1], texts.offsets[1:])
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,19 +115,38 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, stop - start),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([_set_id(s) for s in sets], pa.binary()),
+                pa.array(_text_keys(texts).view(np.int64)),
                 _list_array([band_keys(signature(s)) if len(s) else s for s in sets]),
-                _list_array(sets),
-            ], ["row_id", "n_shingles", "set_id", "bands", "shingles"])
+            ], ["row_id", "n_shingles", "set_id", "text_key", "bands"])
 
 
 def text_signatures(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its id, shingle count, the id of its shingle set, bucket keys and shingles."""
+    """Per row its id, shingle count, the id of its shingle set, a hash of the text and bucket keys."""
     rows = df.select(F.col(id_col).alias("row_id"), F.col(text_col).cast("string").alias("body"))
     schema = _SIGNATURE_SCHEMA.format(id_type=rows.schema["row_id"].dataType.simpleString())
     return rows.mapInArrow(_signatures, schema)
 
 
+def full_sets(df: DataFrame, wanted: KeyFilter, text_col: str = "text") -> DataFrame:
+    """``set_id`` and ``shingles`` of the texts whose hash ``wanted`` may hold.
+
+    Making the sets again for the few texts in candidate pairs takes less than
+    storing and shuffling those of all texts.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in textscan.text_chunks(batch.column(0)):
+                keys = _text_keys(texts)
+                chosen = np.zeros(len(keys), bool)
+                chosen[np.unique(keys, return_index=True)[1]] = True  # copies once
+                sets = list(shingle_sets(texts.rows(chosen & wanted.may_hold(keys))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_set_id(s) for s in sets], pa.binary()), _list_array(sets)], ["set_id", "shingles"])
+
+    return df.select(F.col(text_col).cast("string")).mapInArrow(scan, "set_id binary, shingles array<bigint>")
+
+
 def candidate_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
     """Star-shaped candidate pairs (``a``, ``b``) of classes that share a bucket."""
     entries = classes.select("set_id", F.explode("bands").alias("bucket"))
@@ -153,11 +180,11 @@ def near_duplicate_components(spark: SparkSession, df: DataFrame, id_col: str =
     """
     signed = materialize(spark, text_signatures(df, id_col, text_col))
     of_text = signed.where("set_id IS NOT NULL")
-    classes = of_text.select("set_id", "bands").dropDuplicates(["set_id"])
+    classes = of_text.select("set_id", "text_key", "bands").dropDuplicates(["set_id"])
     pairs = materialize(spark, candidate_pairs(spark, classes))
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = materialize(spark, of_text.select("set_id", "shingles").join(used, "set_id", "left_semi")
-                       .dropDuplicates(["set_id"]))
+    wanted = KeyFilter(of_text.select("set_id", "text_key").join(used, "set_id", "left_semi"), "text_key")
+    sets = materialize(spark, full_sets(df, wanted, text_col).dropDuplicates(["set_id"]))
     groups = connected_components(spark, confirmed_pairs(pairs, sets))
     smallest = of_text.groupBy("set_id").agg(F.min("row_id").alias("smallest"))
     grouped = smallest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -39,11 +39,7 @@ class Measures:
 
     def rows(self, chosen: np.ndarray) -> Measures:
         """The same measures for the texts marked in ``chosen``."""
-        if chosen.all():
-            return self
-        lengths = np.diff(self.texts.offsets)
-        data = self.texts.data[np.repeat(chosen, lengths)]
-        return Measures(textscan.Texts(data, np.append(0, np.cumsum(lengths[chosen]))))
+        return self if chosen.all() else Measures(self.texts.rows(chosen))
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many marked bytes each text has."""

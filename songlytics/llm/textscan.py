@@ -47,6 +47,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def rows(self, chosen: np.ndarray) -> Texts:
+        """The texts marked in ``chosen``."""
+        lengths = np.diff(self.offsets)
+        return Texts(self.data[np.repeat(chosen, lengths)], np.append(0, np.cumsum(lengths[chosen])))
+
 
 @dataclass
 class Words:
