@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from songlytics.session import bounded_broadcast
 
 INTEGER = r"^[+-]?[0-9]+$"
-# A pair list made of unsigned index:count pairs only (or nothing).
-PLAIN_PAIRS = r"^([0-9]+:[0-9]+(,[0-9]+:[0-9]+)*)?$"
+# A pair list made of unsigned index:count pairs only (or nothing). The possessive
+# repeat is matched in a loop; a plain one would recurse once per pair.
+PLAIN_PAIRS = r"^(?:[0-9]+:[0-9]+(?:,[0-9]++:[0-9]++)*+)?$"
 # Blanks and carriage returns around a line are not part of its content.
 EDGE_BLANKS = r"^[ \r]+|[ \r]+$"
 # Vocabulary rows broadcast to every task at most (files x words per file).

@@ -31,7 +31,7 @@ def track_ingest(spark: SparkSession, folder: str, work: str, base: DataFrame,
     """
     catalogue, log, rejects = f"{work}/catalogue", f"{work}/deliveries", f"{work}/rejects"
     start = distinct_tracks(base.select(*TRACK_COLUMNS)).withColumn("bucket", _bucket("track_id"))
-    if not path_exists(spark, catalogue):
+    if not path_exists(spark, f"{catalogue}/_SUCCESS"):  # a write that was cut short starts over
         start.write.mode("overwrite").partitionBy("bucket").parquet(catalogue)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

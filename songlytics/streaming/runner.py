@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songlytics.session import path_exists
+from songlytics.session import is_folder, path_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``pattern``."""
+    """Stream the Parquet files of ``folder`` whose names match ``pattern``.
+
+    If ``pattern`` names a folder of part files, its files are the stream.
+    """
+    if "*" not in pattern and is_folder(spark, f"{folder}/{pattern}"):
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -73,9 +78,6 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]
      .partitionBy(*partition_by).parquet(target))
 
 
-def touched(batch: DataFrame, column: str, limit: int = 100_000) -> list:
+def touched(batch: DataFrame, column: str) -> list:
     """Distinct values of a partition column in the batch (days, buckets, files)."""
-    values = [r[0] for r in batch.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"batch touches more than {limit} partitions of {column}")
-    return values
+    return [r[0] for r in batch.select(column).distinct().collect()]

@@ -138,3 +138,10 @@ def test_phrase_stream_equals_batch(spark, sf_dir, tmp_path):
         g, s = want[r["phrase_id"]]
         assert r["genre"] == g
         assert (s is None and r["score"] is None) or abs(r["score"] - s) < 1e-9
+
+
+def test_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path):
+    table = spark.read.parquet(os.path.join(small_dir, "play_counts.parquet"))
+    table.repartition(3).write.parquet(str(tmp_path / "data" / "play_counts.parquet"))
+    seen = s_reports.stream_report_dedup(spark, str(tmp_path / "data"))
+    assert seen.count() == table.distinct().count()

@@ -68,3 +68,16 @@ def test_lyric_lines_edge_cases(spark):
     vocab = [r["word"] for r in parsed.vocabulary.filter("file_name = 'f'")
              .orderBy("word_index").collect()]
     assert vocab == ["i", "the", "love", "lord", "beat", "road"]
+
+
+def test_long_bags_and_lines(spark):
+    bag = "{" + ", ".join(f"'word{i}': {i}" for i in range(10_000)) + "}"
+    long_key = "{'" + "x" * 50_000 + "': 1}"
+    got = bag_rows(spark, [bag, long_key])
+    assert len(got[0]) == 10_000 and all(ok for _, _, ok in got[0])
+    assert got[1] == [("x" * 50_000, 1, True)]
+    words_line = "%" + ",".join(f"w{i}" for i in range(20_000))
+    pairs = ",".join(f"{i}:2" for i in range(1, 20_001))
+    lines = spark.createDataFrame([("f", 1, words_line), ("f", 2, f"TRA,1,{pairs}")],
+                                  "file_name string, line_no long, line string")
+    assert src.parse_lyrics(lines).count() == 20_000
