@@ -91,15 +91,23 @@ def top_songs_by_genre(plays: DataFrame, tracks: DataFrame,
 
 
 def unknown_song_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Reports of songs carried by no catalogue row, summarised per song."""
-    known = tracks.select("song_id").distinct()
-    unknown = counted_reports(plays).join(known, "song_id", "left_anti")
-    return unknown.groupBy("song_id").agg(
+    """Reports of songs carried by no catalogue row, summarised per song.
+
+    Reports are summed per (listener, song) and then, partially, per song, so
+    the reports of one song are never gathered in one task.
+    """
+    per_pair = counted_reports(plays).groupBy("user_id", "song_id").agg(
         F.count("*").alias("reports"),
         F.sum("play_count").alias("plays"),
-        F.count_distinct("user_id").alias("listeners"),
         F.min("reported_at").alias("first_reported"),
         F.max("reported_at").alias("last_reported"))
+    per_song = per_pair.groupBy("song_id").agg(
+        F.sum("reports").alias("reports"),
+        F.sum("plays").alias("plays"),
+        F.count("user_id").alias("listeners"),
+        F.min("first_reported").alias("first_reported"),
+        F.max("last_reported").alias("last_reported"))
+    return per_song.join(tracks.select("song_id").distinct(), "song_id", "left_anti")
 
 
 def user_taste_profile(genre_play_totals: DataFrame) -> DataFrame:
