@@ -137,7 +137,7 @@ def scaled_features(tracks: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFr
 
 
 def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                      accuracy: int = 10_000) -> dict[str, list[float]]:
+                      accuracy: int = 10_000, slack: float = 1.0) -> dict[str, list[float]]:
     """Exact percentiles with linear interpolation at position p * (n - 1).
 
     Two passes, neither holding the values in one task. A Greenwald-Khanna
@@ -145,12 +145,14 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
     percentile needs; a second aggregate counts the values below each bracket
     and returns the distinct values inside it with their counts, at most
     about 4 * (n / accuracy + 2) per bracket whatever the ties. Walking those
-    counts gives the exact order statistics. Columns must hold no nulls.
+    counts gives the exact order statistics. Should a bracket miss its ranks,
+    the search repeats with brackets ``slack`` times as wide. Columns must
+    hold no nulls.
     """
     n = df.count()
     if n == 0:
         return {c: [float("nan")] * len(probs) for c in cols}
-    margin = n / accuracy + 2
+    margin = slack * n / accuracy + 2
     plan = []  # (col, prob index, lower rank, fraction, q_lo, q_hi)
     for c in cols:
         for i, p in enumerate(probs):
@@ -184,7 +186,7 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
                     stats[target] = v
             rank += cnt
         if lo not in stats or (frac > 0 and lo + 1 not in stats):
-            raise RuntimeError("percentile bracket missed its ranks; raise the accuracy")
+            return exact_percentiles(df, cols, probs, accuracy, slack * 8)
         x = stats[lo]
         out[c][i] = x if frac == 0 else x + frac * (stats[lo + 1] - x)
     return out
@@ -263,10 +265,6 @@ def extended_features(songs_with_genre: DataFrame, genres: Sequence[str]) -> Dat
             .select("song_id", "f.feature", "f.value"))
 
 
-def genre_list(songs_with_genre: DataFrame, max_genres: int = 1000) -> list[str]:
-    """The distinct genres of the kept songs, sorted; refuses an unbounded set."""
-    names = (songs_with_genre.select("genre").distinct().orderBy("genre")
-             .limit(max_genres + 1).collect())
-    if len(names) > max_genres:
-        raise ValueError(f"more than {max_genres} genres; one-hot encoding refused")
-    return [r["genre"] for r in names]
+def genre_list(songs_with_genre: DataFrame) -> list[str]:
+    """The distinct genres of the kept songs, sorted: the one-hot columns."""
+    return [r["genre"] for r in songs_with_genre.select("genre").distinct().orderBy("genre").collect()]

@@ -17,15 +17,20 @@ from songlytics.operators.cleaning import (counted_reports, distinct_tracks,
                                            labels)
 
 
-def user_song_plays(plays: DataFrame) -> DataFrame:
+def user_song_plays(plays: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Counted plays summed per (user_id, song_id), with the report count.
 
+    With ``users`` given, only reports of the listeners in its ``user_id``
+    column count; the others are dropped before any shuffle of reports.
+
     Reports are hash-partitioned once by (user_id, song_id): removing exact
     copies and summing per listener and song both group on a superset of
     those keys, so one exchange serves both. A hit song is spread over its
     listeners, not gathered in one task.
     """
     usable = plays.filter(F.col("play_count") >= 0)
+    if users is not None:
+        usable = usable.join(users, "user_id", "left_semi")
     reports = usable.repartition("user_id", "song_id").distinct()
     return reports.groupBy("user_id", "song_id").agg(
         F.sum("play_count").alias("plays"), F.count("*").alias("reports"))
@@ -125,6 +130,28 @@ def user_taste_profile(genre_play_totals: DataFrame) -> DataFrame:
                     "genres"))
 
 
+def genre_cooccurrence(genre_play_totals: DataFrame, top: int = 3) -> DataFrame:
+    """How many listeners have two genres together among their ``top`` genres.
+
+    Each listener gives one row per pair of their top genres and one per single
+    genre (a pair with itself), so one count serves both; the counted pairs
+    are at most the square of the number of genres.
+    """
+    order = Window.partitionBy("user_id").orderBy(F.desc("plays"), F.asc("genre"))
+    tops = (genre_play_totals.filter(F.col("plays") > 0)
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .groupBy("user_id").agg(F.collect_list("genre").alias("genres")))
+    counts = (tops.select("genres", F.explode("genres").alias("genre_a"))
+              .select("genre_a", F.explode("genres").alias("genre_b"))
+              .filter(F.col("genre_a") <= F.col("genre_b"))
+              .groupBy("genre_a", "genre_b").agg(F.count("*").alias("listeners")))
+    alone = F.when(F.col("genre_a") == F.col("genre_b"), F.col("listeners"))
+    return (counts
+            .withColumn("listeners_a", F.max(alone).over(Window.partitionBy("genre_a")))
+            .withColumn("listeners_b", F.max(alone).over(Window.partitionBy("genre_b")))
+            .filter(F.col("genre_a") < F.col("genre_b")))
+
+
 def genre_listeners_approx(plays: DataFrame, tracks: DataFrame,
                            genre_labels: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listeners per genre, exact plays."""
@@ -144,13 +171,14 @@ def artist_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     owner = (distinct_tracks(tracks.select("track_id", "song_id", "artist_id"))
              .groupBy("song_id").agg(F.min(F.struct("track_id", "artist_id")).alias("t"))
              .select("song_id", F.col("t.artist_id").alias("artist_id")))
-    per_pair = user_song_plays(plays).join(owner, "song_id")
-    per_song = per_pair.groupBy("artist_id", "song_id").agg(F.sum("plays").alias("plays"))
+    pairs = user_song_plays(plays)
+    per_song = pairs.groupBy("song_id").agg(F.sum("plays").alias("plays")).join(owner, "song_id")
+    per_pair = pairs.join(owner, "song_id")
     top = per_song.groupBy("artist_id").agg(
         F.min(F.struct((-F.col("plays")).alias("neg"), F.col("song_id"))).getField("song_id")
         .alias("top_song"),
         F.count("*").alias("songs"))
-    totals = per_pair.groupBy("artist_id").agg(
-        F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    totals = (per_pair.groupBy("artist_id", "user_id").agg(F.sum("plays").alias("plays"))
+              .groupBy("artist_id").agg(F.sum("plays").alias("plays"), F.count("user_id").alias("listeners")))
     return totals.join(top, "artist_id").select(
         "artist_id", "plays", "listeners", "songs", "top_song")

@@ -3,9 +3,11 @@
 For every listener the most-played songs that have features are the seeds.
 Neighbours are computed once per distinct seed (many listeners share the
 same hit as a seed), then the short lists are joined back to listeners.
-That join is keyed by seed and a hit song is a hot key, so the neighbour
-lists (at most k rows per distinct seed) are broadcast when their size is
-checked small, and otherwise left to AQE's skew-join splitting.
+That join is keyed by seed and a hit song is a hot key: the neighbour lists
+(at most k rows per distinct seed) are stored first, so Spark broadcasts them
+while they are small and otherwise leaves the hot seeds to AQE's skew-join
+splitting. Seeds are stored too: reports are summed once, though the search
+reads the seeds several times.
 """
 
 from __future__ import annotations
@@ -16,14 +18,13 @@ from pyspark.sql import functions as F
 from songlytics.functions.features import SCALED_FEATURES
 from songlytics.operators import neighbours
 from songlytics.operators.plays import user_song_plays
-from songlytics.session import bounded_broadcast
+from songlytics.session import materialize
 
-MAX_BROADCAST_LISTS = 2_000_000
 
-
-def top_seeds(plays: DataFrame, songs: DataFrame, n: int = 3) -> DataFrame:
+def top_seeds(plays: DataFrame, songs: DataFrame, n: int = 3,
+              users: DataFrame | None = None) -> DataFrame:
     """(user_id, rank, song_id, plays): top ``n`` songs with features per user."""
-    per_song = user_song_plays(plays).join(songs.select("song_id"), "song_id", "left_semi")
+    per_song = user_song_plays(plays, users).join(songs.select("song_id"), "song_id", "left_semi")
     ranked = Window.partitionBy("user_id").orderBy(F.desc("plays"), F.asc("song_id"))
     return (per_song.withColumn("rank", F.row_number().over(ranked).cast("int"))
             .filter(F.col("rank") <= n)
@@ -45,14 +46,14 @@ def seed_neighbours(spark: SparkSession, seeds: DataFrame, clustered: DataFrame,
 
 def recommend(spark: SparkSession, plays: DataFrame, clustered: DataFrame,
               titles: DataFrame, n_seeds: int = 3, k: int = 4,
-              include_seed: bool = True) -> DataFrame:
+              include_seed: bool = True, users: DataFrame | None = None) -> DataFrame:
     """(user_id, seed_rank, rank, seed_id, seed_plays, song_id, score, title).
 
     ``titles`` maps song_id to the columns to attach (normally ``title``).
+    ``users`` (a ``user_id`` column) asks for those listeners only.
     """
-    seeds = top_seeds(plays, clustered, n_seeds)
-    lists = bounded_broadcast(seed_neighbours(spark, seeds, clustered, k, include_seed),
-                              MAX_BROADCAST_LISTS)
+    seeds = materialize(spark, top_seeds(plays, clustered, n_seeds, users))
+    lists = materialize(spark, seed_neighbours(spark, seeds, clustered, k, include_seed))
     return (seeds.select("user_id", F.col("rank").alias("seed_rank"),
                          F.col("song_id").alias("seed_id"), F.col("plays").alias("seed_plays"))
             .join(lists, "seed_id")
@@ -70,9 +71,8 @@ def rerank(spark: SparkSession, plays: DataFrame, clustered: DataFrame,
     user's plays of the song's genre (missing = 0) descending, then score,
     then song_id.
     """
-    seeds = top_seeds(plays, clustered, n_seeds)
-    lists = bounded_broadcast(seed_neighbours(spark, seeds, clustered, k, False),
-                              MAX_BROADCAST_LISTS)
+    seeds = materialize(spark, top_seeds(plays, clustered, n_seeds))
+    lists = materialize(spark, seed_neighbours(spark, seeds, clustered, k, False))
     pooled = (seeds.select("user_id", F.col("song_id").alias("seed_id"))
               .join(lists, "seed_id")
               .groupBy("user_id", "song_id").agg(F.min("score").alias("score")))

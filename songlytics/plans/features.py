@@ -178,7 +178,7 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled features plus one-hot mode and genre, one row per song and feature."""
     tracks, labels = tables(spark, data_dir, "tracks", "genre_labels")
     scaled, _ = ops.scaled_features(tracks, keep=["mode"])
-    with_genre = ops.song_genres(scaled, labels).cache()
+    with_genre = materialize(spark, ops.song_genres(scaled, labels))
     out = ops.extended_features(with_genre, ops.genre_list(with_genre))
     return out
 

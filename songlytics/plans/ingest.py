@@ -3,10 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from songlytics.operators import catalogue as cat
 from songlytics.plans._io import out_folder, tables, write_table
+from songlytics.session import materialize
+from songlytics.sources import csv
 from songlytics.sources import track_files as tf
+from songlytics.sources.tables import TRACK_COLUMNS, TRACKS
+from songlytics.sources.text_files import scan_files
+
+
+def load_catalogue_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       folder: str | None = None) -> DataFrame:
+    """Catalogue rows of CSV part files whose headers may differ in order and columns.
+
+    Files come from the table ``catalogue_csv`` or, if given, from
+    ``folder``. Records that cannot be used are written to ``<out>/rejects``
+    with a reason, the others to ``<out>/catalogue``, which is returned.
+    """
+    files = scan_files(spark, folder, "*.csv") if folder else tables(spark, data_dir, "catalogue_csv")[0]
+    path = out_folder(spark, out_dir, "load_catalogue_csv")
+    records = materialize(spark, csv.parse_files(files, TRACKS, "track_id"))
+    good = F.col("reason").isNull()
+    write_table(records.filter(~good).select("path", "record", "reason"), f"{path}/rejects")
+    write_table(records.filter(good).select("path", *TRACK_COLUMNS), f"{path}/catalogue")
+    return spark.read.parquet(f"{path}/catalogue")
 
 
 def ingest_track_files(spark: SparkSession, data_dir: str,

@@ -10,8 +10,10 @@ from songlytics.operators import words as ops
 from songlytics.operators.cleaning import distinct_tracks, labels
 from songlytics.operators.trends import decade
 from songlytics.plans._io import out_folder, tables, write_table
+from songlytics.session import materialize
 from songlytics.sources import lyrics as src
 from songlytics.sources.csv import read_csv, write_csv
+from songlytics.sources.text_files import numbered_lines, scan_files
 
 # --- Reference SQL (DuckDB) for the decoding rules -------------------------
 _TRIM = r"regexp_replace({x}, '^[ \r]+|[ \r]+$', '', 'g')"
@@ -85,6 +87,32 @@ def parse_lyrics(spark: SparkSession, data_dir: str,
 PARSE_LYRICS_SQL = BAGS_SQL
 
 
+def load_lyric_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """Word counts of every valid line of raw lyric text files.
+
+    Files come from the table ``lyric_files`` or, if given, from ``folder``.
+    Lines are numbered, checked once and stored; bags and rejects are both
+    written from that.
+    """
+    files = scan_files(spark, folder) if folder else tables(spark, data_dir, "lyric_files")[0]
+    path = out_folder(spark, out_dir, "load_lyric_files")
+    parsed = src.check_lines(numbered_lines(files))
+    parsed = parsed._replace(checked=materialize(spark, parsed.checked))
+    write_table(src.rejects(parsed).withColumnRenamed("file_name", "path"), f"{path}/rejects")
+    bags = src.decode(src.valid_lines(parsed), parsed.vocabulary)
+    write_table(bags.withColumnRenamed("file_name", "path"), f"{path}/bags")
+    return spark.read.parquet(f"{path}/bags")
+
+
+LOAD_LYRIC_FILES_SQL = f"""
+WITH lyric_lines AS (
+  SELECT path AS file_name, unnest(range(1, len(parts) + 1)) AS line_no, unnest(parts) AS line
+  FROM (SELECT path, string_split(content, chr(10)) AS parts FROM lyric_files))
+SELECT file_name AS path, * EXCLUDE (file_name) FROM ({BAGS_SQL})
+"""
+
+
 def lyric_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lyric data lines that cannot be decoded, with the reason."""
     (lines,) = tables(spark, data_dir, "lyric_lines")
@@ -112,7 +140,7 @@ FROM (SELECT file_name, string_split({_TRIM.format(x='substr(arg_min(line, line_
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks using each word, its total count and smoothed idf."""
     (lines,) = tables(spark, data_dir, "lyric_lines")
-    bags = src.track_bags(lines).cache()
+    bags = materialize(spark, src.track_bags(lines))
     return ops.document_frequency(bags)
 
 
@@ -138,7 +166,7 @@ FROM ({TRACK_BAGS_SQL}) WHERE count > 0
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of every bag with smoothed idf."""
     (lines,) = tables(spark, data_dir, "lyric_lines")
-    bags = src.track_bags(lines).cache()
+    bags = materialize(spark, src.track_bags(lines))
     return ops.tfidf_weights(bags, ops.document_frequency(bags))
 
 
@@ -153,7 +181,7 @@ SELECT track_id, word, w / sqrt(sum(w * w) OVER (PARTITION BY track_id)) AS weig
 def vectorize_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse count vectors over the sorted vocabulary of the training files."""
     (lines,) = tables(spark, data_dir, "lyric_lines")
-    bags = src.track_bags(lines).cache()
+    bags = materialize(spark, src.track_bags(lines))
     train_words = ops.positive_terms(
         bags.filter(F.col("file_name").contains("train")))
     return ops.vectorize(bags, ops.indexed_vocabulary(train_words))
@@ -186,7 +214,7 @@ def export_lyric_bags(spark: SparkSession, data_dir: str,
     """
     (lines,) = tables(spark, data_dir, "lyric_lines")
     path = out_folder(spark, out_dir, "export_lyric_bags")
-    bags = src.track_bags(lines)
+    bags = materialize(spark, src.track_bags(lines))
     write_csv(ops.bag_json(bags), path, quote_all=True)
     back = read_csv(spark, path, LYRIC_BAG_CSV)
     reparsed = back.select("track_id", F.explode_outer(ops.parse_bag_json(F.col("bag")))
@@ -245,6 +273,20 @@ FROM (SELECT genre, word, CAST(sum(count) AS BIGINT) AS count FROM ({_GENRE_TERM
 """
 
 
+def style_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked word totals per style without stop words."""
+    lines, styles, stops = tables(spark, data_dir, "lyric_lines", "style_labels", "stop_words")
+    return ops.style_words(src.track_bags(lines), labels(styles, "style"), stops)
+
+
+STYLE_WORDS_SQL = f"""
+SELECT style, word, count, CAST(row_number() OVER (PARTITION BY style ORDER BY count DESC, word) AS INTEGER) AS rank
+FROM (SELECT style, word, CAST(sum(count) AS BIGINT) AS count
+      FROM ({TRACK_BAGS_SQL}) JOIN (SELECT DISTINCT track_id, style FROM style_labels) USING (track_id)
+      WHERE count > 0 AND word NOT IN (SELECT word FROM stop_words) GROUP BY ALL)
+"""
+
+
 def top_words_approx(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """The ``top`` words of each genre for word clouds.
 

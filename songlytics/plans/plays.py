@@ -113,6 +113,23 @@ def genre_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.genre_listeners_approx(plays, tracks, labels)
 
 
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listeners have two genres together among their three top genres."""
+    plays, tracks, labels = tables(spark, data_dir, "play_counts", "tracks", "genre_labels")
+    return ops.genre_cooccurrence(ops.genre_plays(plays, tracks, labels))
+
+
+GENRE_COOCCURRENCE_SQL = f"""
+WITH t AS (SELECT user_id, genre FROM ({GENRE_PLAYS_SQL}) WHERE plays > 0
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, genre) <= 3),
+n AS (SELECT genre, count(*) AS n FROM t GROUP BY genre)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS listeners,
+       any_value(na.n) AS listeners_a, any_value(nb.n) AS listeners_b
+FROM t a JOIN t b ON a.user_id = b.user_id AND a.genre < b.genre
+JOIN n na ON na.genre = a.genre JOIN n nb ON nb.genre = b.genre GROUP BY a.genre, b.genre
+"""
+
+
 def artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners, songs played and most-played song of every artist."""
     plays, tracks = tables(spark, data_dir, "play_counts", "tracks")

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app: str = "songlytics",
@@ -73,18 +72,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
-
-    The count is one small job over a side that is already reduced (a model,
-    a vocabulary, a list of labels). Above the bound the frame is returned
-    unchanged and the join falls back to a shuffle that AQE can re-plan.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
@@ -92,6 +79,10 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     once, its lineage is cut, and a lost executor re-reads the table from
     shared storage instead of recomputing it. (An eager ``checkpoint()`` of
     an unpersisted frame would compute it twice.)
+
+    Spark knows the size of a stored table, so a join with one below
+    ``spark.sql.autoBroadcastJoinThreshold`` broadcasts it and a larger one
+    is shuffled.
     """
     path = f"{checkpoint_root(spark).rstrip('/')}/songlytics/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)

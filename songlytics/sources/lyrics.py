@@ -12,8 +12,9 @@ stays inside generated code:
   either rejected with a reason or decoded;
 * decoding keeps the last count of an index repeated within a line, then
   looks the index up in the file's vocabulary with an equi-join on
-  (file_name, word_index). The vocabulary side is broadcast only after its
-  row count is checked; otherwise the join shuffles on both keys.
+  (vocabulary_id, word_index). Files usually share one word list, and each
+  distinct list is stored once, so that side stays small however many files
+  there are.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songlytics.session import bounded_broadcast
+from songlytics.session import materialize
 
 INTEGER = r"^[+-]?[0-9]+$"
 # A pair list made of unsigned index:count pairs only (or nothing). The possessive
@@ -31,15 +32,13 @@ INTEGER = r"^[+-]?[0-9]+$"
 PLAIN_PAIRS = r"^(?:[0-9]+:[0-9]+(?:,[0-9]++:[0-9]++)*+)?$"
 # Blanks and carriage returns around a line are not part of its content.
 EDGE_BLANKS = r"^[ \r]+|[ \r]+$"
-# Vocabulary rows broadcast to every task at most (files x words per file).
-MAX_BROADCAST_VOCABULARY = 5_000_000
 
 REASONS = ["no vocabulary", "bad lyrics id", "bad pair", "index out of range", "bad count"]
 
 
 class ParsedLyrics(NamedTuple):
-    vocabulary: DataFrame  # file_name, word_index, word
-    checked: DataFrame     # data lines: file_name, line_no, line, track_id, lyrics_id, pairs, reason
+    vocabulary: DataFrame  # vocabulary_id, word_index, word: each distinct word list once
+    checked: DataFrame     # data lines: file_name, line_no, line, track_id, lyrics_id, pairs, vocabulary_id, reason
 
 
 def trim_edges(c: F.Column) -> F.Column:
@@ -57,9 +56,12 @@ def vocabulary_lines(lines: DataFrame) -> DataFrame:
 
 def vocabulary(lines: DataFrame) -> DataFrame:
     """(file_name, word_index, word) with word_index from 1, empty items kept."""
-    return (vocabulary_lines(lines)
-            .select("file_name", F.posexplode("words").alias("pos", "word"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("word_index"), "word"))
+    return _indexed_words(vocabulary_lines(lines), "file_name")
+
+
+def _indexed_words(lists: DataFrame, key: str) -> DataFrame:
+    return (lists.select(key, F.posexplode("words").alias("pos", "word"))
+            .select(key, (F.col("pos") + 1).cast("int").alias("word_index"), "word"))
 
 
 def _pair_reason(pair: F.Column, vocab_size: F.Column) -> F.Column:
@@ -76,10 +78,12 @@ def _pair_reason(pair: F.Column, vocab_size: F.Column) -> F.Column:
 
 def check_lines(lines: DataFrame) -> ParsedLyrics:
     """Split data lines from the rest and give each a rejection reason or null."""
-    vocab_lines = vocabulary_lines(lines)
-    sizes = bounded_broadcast(
-        vocab_lines.select("file_name", F.size("words").alias("vocab_size")),
-        MAX_BROADCAST_VOCABULARY)
+    spark = lines.sparkSession
+    lists = materialize(spark, vocabulary_lines(lines).withColumn(
+        "vocabulary_id", F.md5(F.array_join("words", ","))))
+    sizes = materialize(spark, lists.select(
+        "file_name", "vocabulary_id", F.size("words").alias("vocab_size")))
+    distinct_lists = lists.groupBy("vocabulary_id").agg(F.first("words").alias("words"))
     raw = F.col("line")
     data = lines.filter(~raw.startswith("#") & ~raw.startswith("%")
                         & (trim_edges(raw) != ""))
@@ -110,8 +114,9 @@ def check_lines(lines: DataFrame) -> ParsedLyrics:
                     | lyrics_id.isNull(), "bad lyrics id")
               .otherwise(first_bad_pair))
     checked = joined.select("file_name", "line_no", "line", "track_id",
-                            lyrics_id.alias("lyrics_id"), "pairs", reason.alias("reason"))
-    return ParsedLyrics(vocabulary(lines), checked)
+                            lyrics_id.alias("lyrics_id"), "pairs", "vocabulary_id",
+                            reason.alias("reason"))
+    return ParsedLyrics(_indexed_words(distinct_lists, "vocabulary_id"), checked)
 
 
 def rejects(parsed: ParsedLyrics) -> DataFrame:
@@ -135,7 +140,7 @@ def decode(valid: DataFrame, vocab: DataFrame) -> DataFrame:
     idx = F.regexp_extract_all(text, F.lit(r"(?:^|,)([+-]?[0-9]+):"), 1).cast("array<int>")
     cnt = F.regexp_extract_all(text, F.lit(r":([+-]?[0-9]+)(?:,|$)"), 1).cast("array<int>")
     staged = valid.select(
-        "file_name", "line_no", "track_id", "lyrics_id",
+        "file_name", "line_no", "track_id", "lyrics_id", "vocabulary_id",
         F.arrays_zip(idx.alias("idx"),
                      F.when(F.size(idx) > 0, F.sequence(F.lit(0), F.size(idx) - 1))
                      .otherwise(F.array().cast("array<int>")).alias("pos"),
@@ -149,13 +154,13 @@ def decode(valid: DataFrame, vocab: DataFrame) -> DataFrame:
     last = F.filter(s, lambda x, i: (i == F.size(s) - 1)
                     | (F.get(s, i + 1).getField("idx") != x.getField("idx")))
     kept = F.when(F.col("distinct"), F.col("entries")).otherwise(last)
-    exploded = staged.select("file_name", "line_no", "track_id", "lyrics_id",
+    exploded = staged.select("file_name", "line_no", "track_id", "lyrics_id", "vocabulary_id",
                              F.explode_outer(kept).alias("e"))
-    words = bounded_broadcast(vocab, MAX_BROADCAST_VOCABULARY)
+    words = materialize(valid.sparkSession, vocab)
     return (exploded
-            .select("file_name", "line_no", "track_id", "lyrics_id",
+            .select("file_name", "line_no", "track_id", "lyrics_id", "vocabulary_id",
                     F.col("e.idx").alias("word_index"), F.col("e.cnt").alias("count"))
-            .join(words, ["file_name", "word_index"], "left")
+            .join(words, ["vocabulary_id", "word_index"], "left")
             .select("file_name", "line_no", "track_id", "lyrics_id", "word",
                     F.col("count").cast("int").alias("count")))
 
@@ -169,15 +174,12 @@ def parse_lyrics(lines: DataFrame) -> DataFrame:
 def track_bags(lines: DataFrame) -> DataFrame:
     """One bag per track: its valid line with the smallest (file_name, line_no).
 
-    The choice is a partially aggregated ``min`` over the line keys, so a
-    track repeated on many lines never gathers in one task; the chosen keys
-    then select their lines with a semi-join. Empty bags keep one row with
-    word and count null.
+    The choice is a partially aggregated ``min`` of rows that carry their
+    pairs, so lines are parsed once and a track repeated on many lines never
+    gathers in one task. Empty bags keep one row with word and count null.
     """
     parsed = check_lines(lines)
-    valid = valid_lines(parsed)
-    chosen = (valid.groupBy("track_id")
-              .agg(F.min(F.struct("file_name", "line_no")).alias("k"))
-              .select("k.file_name", "k.line_no"))
-    picked = valid.join(chosen, ["file_name", "line_no"], "left_semi")
+    picked = (valid_lines(parsed).groupBy("track_id")
+              .agg(F.min(F.struct("file_name", "line_no", "lyrics_id", "vocabulary_id", "pairs")).alias("first"))
+              .select("track_id", "first.*"))
     return decode(picked, parsed.vocabulary)

@@ -54,6 +54,7 @@ LYRIC_LINES = _struct(("file_name", _S), ("line_no", _L), ("line", _S))
 PHRASES = _struct(("phrase_id", _L), ("submitted_at", _TS), ("user_id", _S),
                   ("text", _S), ("bag", _S))
 STOP_WORDS = _struct(("word", _S))
+TEXT_FILES = _struct(("path", _S), ("content", _S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "tracks": TRACKS,
@@ -64,6 +65,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "lyric_lines": LYRIC_LINES,
     "phrases": PHRASES,
     "stop_words": STOP_WORDS,
+    "lyric_files": TEXT_FILES,
+    "catalogue_csv": TEXT_FILES,
 }
 
 

@@ -23,24 +23,6 @@ FLAT_COLUMNS = ["path", "modified_at", "row_index", "track_id"] + [
     n for n, _ in MUSICBRAINZ_FIELDS]
 
 
-def read_track_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered files (Parquet or JSON lines) with the declared nested schema."""
-    if path.endswith(".json") or path.endswith(".jsonl"):
-        return spark.read.schema(TRACK_FILES).json(path)
-    return spark.read.schema(TRACK_FILES).parquet(path)
-
-
-def scan_files(spark: SparkSession, root: str, pattern: str = "*.h5") -> DataFrame:
-    """(path, modificationTime, length) of every file below ``root`` matching ``pattern``.
-
-    Only the listing columns are selected, so file contents are not read;
-    this is the inventory a delivery loader compares with what is stored.
-    """
-    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", "true").load(root)
-            .select("path", "modificationTime", "length"))
-
-
 def _group_fields(group: str, index: F.Column, fields) -> list[F.Column]:
     element = F.get(F.col(group), index)
     return [element.getField(n).alias(n) for n, _ in fields]

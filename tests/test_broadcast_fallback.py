@@ -1,32 +1,43 @@
-"""Above their size bound, joins that would broadcast shuffle instead, same answers."""
+"""With broadcasts switched off, joins shuffle instead and give the same answers."""
+
+import pytest
 
-from songlytics import session
 from songlytics.functions.features import SCALED_FEATURES
 from songlytics.operators import neighbours
 from songlytics.plans.clusters import song_features
 from songlytics.sources import lyrics as src
 from songlytics.sources.tables import read_table
 
+SIZE = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@pytest.fixture
+def threshold(spark):
+    before = spark.conf.get(SIZE)
+    yield lambda value: spark.conf.set(SIZE, value)
+    spark.conf.set(SIZE, before)
+
 
-def test_bounded_broadcast_marks_only_small_sides(spark):
-    small = spark.range(10)
-    assert session.bounded_broadcast(small, 10) is not small
-    assert session.bounded_broadcast(small, 9) is small
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lyric_decode_without_broadcast(spark, sf_dir, monkeypatch):
+def test_lyric_decode_without_broadcast(spark, sf_dir, threshold):
     lines = read_table(spark, sf_dir, "lyric_lines")
-    want = src.parse_lyrics(lines).collect()
-    monkeypatch.setattr(src, "MAX_BROADCAST_VOCABULARY", 0)
+    small = src.parse_lyrics(lines)
+    want = small.collect()
+    assert "BroadcastHashJoin" in physical_plan(small)
+    threshold("-1")
     got = src.parse_lyrics(lines)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want), key=str)
+    assert "BroadcastHashJoin" not in physical_plan(got)
 
 
-def test_neighbours_without_broadcast(spark, small_dir, monkeypatch):
+def test_neighbours_without_broadcast(spark, small_dir, threshold):
     songs = song_features(spark, small_dir, keep=())
     q = songs.withColumnRenamed("song_id", "qid")
     p = songs.withColumnRenamed("song_id", "pid")
     want = sorted(map(tuple, neighbours.knn(spark, q, p, SCALED_FEATURES, 3).collect()))
-    monkeypatch.setattr(neighbours, "MAX_BROADCAST_POINTS", 0)
+    threshold("-1")
     got = sorted(map(tuple, neighbours.knn(spark, q, p, SCALED_FEATURES, 3).collect()))
     assert got == want and len(got) == 3 * songs.count()

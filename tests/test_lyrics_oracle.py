@@ -2,7 +2,7 @@
 
 import pytest
 
-from songlytics.plans import lyrics
+from songlytics.plans import lyrics, plays
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -18,6 +18,10 @@ CASES = [
     (lyrics.lyrics_coverage, lyrics.LYRICS_COVERAGE_SQL),
     (lyrics.track_table, lyrics.TRACK_TABLE_SQL),
     (lyrics.phrase_terms, lyrics.PHRASE_TERMS_SQL),
+    (lyrics.style_words, lyrics.STYLE_WORDS_SQL),
+    (lyrics.load_lyric_files, lyrics.LOAD_LYRIC_FILES_SQL),
+    (lyrics.vectorize_bags, lyrics.VECTORIZE_BAGS_SQL),
+    (plays.genre_cooccurrence, plays.GENRE_COOCCURRENCE_SQL),
 ]
 
 

@@ -65,7 +65,7 @@ def test_lyric_lines_edge_cases(spark):
     assert reasons == {("f", 7): "index out of range", ("f", 8): "index out of range",
                        ("f", 9): "bad count", ("f", 10): "bad lyrics id",
                        ("f", 11): "bad pair", ("g", 1): "no vocabulary"}
-    vocab = [r["word"] for r in parsed.vocabulary.filter("file_name = 'f'")
+    vocab = [r["word"] for r in src.vocabulary(lines).filter("file_name = 'f'")
              .orderBy("word_index").collect()]
     assert vocab == ["i", "the", "love", "lord", "beat", "road"]
 
