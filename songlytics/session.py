@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "songlytics",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no UI."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, no UI.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -22,6 +24,8 @@ def build_session(master: str = "local[*]", app: str = "songlytics",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

@@ -1,9 +1,10 @@
 """Streaming jobs over play reports.
 
 Reports are landed once (exact copies dropped across batches) in a table
-partitioned by the UTC day they were counted, or by a user bucket for the
-per-listener totals. Each batch then recomputes only the days or buckets it
-touched, so a report arriving days late rewrites its own day.
+partitioned by the UTC day they were counted. Each batch then recomputes only
+the days it touched, so a report arriving days late rewrites its own day.
+Totals per listener and song span all days: there each batch adds the sums of
+its own new reports, and reading the totals adds up the batches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from songlytics.sources.tables import PLAY_COUNTS
 from songlytics.streaming import runner
 
 REPORT_COLUMNS = ["user_id", "song_id", "play_count", "reported_at", "received_at"]
-USER_BUCKETS = 64
 
 
 def report_stream(spark: SparkSession, folder: str, pattern: str = "play_counts.parquet",
@@ -28,8 +28,8 @@ def report_stream(spark: SparkSession, folder: str, pattern: str = "play_counts.
     return runner.file_stream(spark, folder, PLAY_COUNTS, pattern, files_per_batch)
 
 
-def _land_by_day(spark: SparkSession, batch: DataFrame, landing: str) -> list:
-    with_day = batch.withColumn("day", utc_day("reported_at"))
+def _land_by_day(spark: SparkSession, batch: DataFrame, landing: str, batch_id: int) -> list:
+    with_day = batch.withColumn("day", utc_day("reported_at")).withColumn("batch", F.lit(batch_id))
     runner.append_new_rows(spark, with_day, landing, REPORT_COLUMNS, ["day"])
     return runner.touched(with_day, "day")
 
@@ -44,7 +44,7 @@ def _daily_job(spark: SparkSession, folder: str, work: str, pattern: str,
     landing, output = f"{work}/landing", f"{work}/output"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _land_by_day(spark, batch, landing)
+        days = _land_by_day(spark, batch, landing, batch_id)
         if days:
             runner.overwrite_partitions(per_day(_landed_days(spark, landing, days)), output, ["day"])
 
@@ -59,7 +59,7 @@ def report_dedup(spark: SparkSession, folder: str, work: str,
     landing = f"{work}/landing"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _land_by_day(spark, batch, landing)
+        _land_by_day(spark, batch, landing, batch_id)
 
     runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
                          f"{work}/checkpoint")
@@ -68,27 +68,31 @@ def report_dedup(spark: SparkSession, folder: str, work: str,
 
 def user_song_totals(spark: SparkSession, folder: str, work: str,
                      pattern: str = "play_counts.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Running totals per (user, song), rebuilt per touched user bucket."""
+    """Running totals per (user, song), kept as one set of sums per batch.
+
+    A batch reads the stored reports of its own days only, to leave out
+    copies, and never the totals so far. Landed reports carry the number of
+    their batch, so a batch that is replayed after a stop finds what it had
+    landed before and replaces its own sums.
+    """
     landing, output = f"{work}/landing", f"{work}/totals"
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", bucket)
-        runner.append_new_rows(spark, keyed, landing, REPORT_COLUMNS, ["bucket"])
-        buckets = runner.touched(keyed, "bucket")
-        if not buckets:
+        if not _land_by_day(spark, batch, landing, batch_id):
             return
-        rows = (spark.read.parquet(landing).filter(F.col("bucket").isin(buckets))
-                .filter(F.col("play_count") >= 0))
-        totals = rows.groupBy("bucket", "user_id", "song_id").agg(
-            F.sum("play_count").alias("plays"), F.count("*").alias("reports"),
-            F.max("reported_at").alias("last_reported"))
-        runner.overwrite_partitions(totals, output, ["bucket"])
+        landed = runner.stored_partitions(
+            spark, batch.withColumn("day", utc_day("reported_at")), landing, ["day"])
+        sums = (landed.filter((F.col("batch") == batch_id) & (F.col("play_count") >= 0))
+                .groupBy("batch", "user_id", "song_id").agg(
+                    F.sum("play_count").alias("plays"), F.count("*").alias("reports"),
+                    F.max("reported_at").alias("last_reported")))
+        runner.overwrite_partitions(sums, output, ["batch"])
 
     runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
                          f"{work}/checkpoint")
-    return (spark.read.parquet(output)
-            .select("user_id", "song_id", "plays", "reports", "last_reported"))
+    return spark.read.parquet(output).groupBy("user_id", "song_id").agg(
+        F.sum("plays").alias("plays"), F.sum("reports").alias("reports"),
+        F.max("last_reported").alias("last_reported"))
 
 
 def genre_plays_daily(spark: SparkSession, folder: str, work: str, catalogue: DataFrame,

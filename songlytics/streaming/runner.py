@@ -55,10 +55,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, target: str,
     """
     fresh = batch.dropDuplicates(list(keys))
     if path_exists(spark, target):
-        stored = spark.read.parquet(target)
-        for p in partition_by:
-            stored = stored.join(fresh.select(p).distinct(), p, "left_semi")
-        stored = stored.select(*keys)
+        stored = stored_partitions(spark, batch, target, partition_by).select(*keys)
         fresh = fresh.join(stored, null_safe_keys(fresh, stored, keys), "left_anti")
     if partition_by:
         fresh = fresh.hint("rebalance", *partition_by)
@@ -68,6 +65,17 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, target: str,
     writer.parquet(target)
 
 
+def stored_partitions(spark: SparkSession, batch: DataFrame, target: str,
+                      partition_by: Sequence[str]) -> DataFrame:
+    """The stored rows of the partitions that ``batch`` touches; other folders are not listed or read."""
+    stored = spark.read.parquet(target)
+    for p in partition_by:
+        values = touched(batch, p)
+        wanted = F.col(p).isin([v for v in values if v is not None])
+        stored = stored.filter(wanted | F.col(p).isNull() if None in values else wanted)
+    return stored
+
+
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; the others stay.
 

@@ -10,11 +10,15 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from songlytics.operators.plays import user_song_plays
 from songlytics.plans import classify, ingest, lyrics
+from songlytics.sources.tables import read_table
 from songlytics.streaming import ingest as s_ingest
 from songlytics.streaming import phrases as s_phrases
 from songlytics.streaming import reports as s_reports
+from songlytics.streaming import runner
 from tests.oracle import assert_same, duck
 
 
@@ -145,3 +149,37 @@ def test_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path):
     table.repartition(3).write.parquet(str(tmp_path / "data" / "play_counts.parquet"))
     seen = s_reports.stream_report_dedup(spark, str(tmp_path / "data"))
     assert seen.count() == table.distinct().count()
+
+
+def test_later_batches_read_only_the_days_they_touch(spark, tmp_path):
+    target = str(tmp_path / "landed")
+    rows = spark.createDataFrame([(d, i) for d in range(5) for i in range(3)], "day int, id int")
+    runner.append_new_rows(spark, rows, target, ["day", "id"], ["day"])
+    batch = spark.createDataFrame([(3, 1), (3, 9)], "day int, id int")
+    stored = runner.stored_partitions(spark, batch, target, ["day"])
+    assert "day" in stored._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert {f.split("day=")[1][0] for f in [r[0] for r in stored.select(F.input_file_name()).distinct().collect()]} == {"3"}
+    runner.append_new_rows(spark, batch, target, ["day", "id"], ["day"])
+    assert spark.read.parquet(target).count() == 16
+
+
+def test_totals_survive_a_stop_between_landing_and_sums(spark, sf_dir, tmp_path, monkeypatch):
+    plays = read_table(spark, sf_dir, "play_counts")
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    plays.repartition(3).write.parquet(source)
+    write, calls = runner.overwrite_partitions, []
+
+    def stops_once(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(runner, "overwrite_partitions", stops_once)
+    with pytest.raises(Exception, match="stopped"):
+        s_reports.user_song_totals(spark, source, work, "*.parquet")
+    got = s_reports.user_song_totals(spark, source, work, "*.parquet")
+    want = user_song_plays(plays)
+    columns = ["user_id", "song_id", "plays", "reports"]
+    assert got.select(columns).exceptAll(want.select(columns)).isEmpty()
+    assert got.count() == want.count()
