@@ -1,9 +1,9 @@
 """Listening aggregates over play reports.
 
 Reports are the largest input and one hit song can carry a large share of
-them. Every job here first reduces reports to one row per (user_id, song_id)
-with a map-side partial sum, and only then joins the catalogue, so the join
-and its shuffle see at most one row per listener and song. AQE re-plans the
+them. Every job here first reduces reports to one row per (user_id, song_id),
+dealt by both keys, and only then joins the catalogue, so the join and its
+shuffle see at most one row per listener and song. AQE re-plans the
 catalogue join at runtime: a small catalogue side is broadcast, and a skewed
 partition of a sort-merge join is split.
 """
