@@ -9,6 +9,12 @@ made: every member with the member that shares most buckets overall, so the
 number of pairs grows with the members and not with their square. Pairs are
 then confirmed on the full shingle sets and joined to components.
 
+Two texts can be alike and yet both differ from the centre of their star. So
+where a bucket still holds several components, its next ``CENTRES`` members
+become centres towards the other components, until that yields no new link. In
+buckets of up to ``CENTRES`` members this compares everything that is not yet
+joined.
+
 Texts with equal shingle sets collapse to one class before any bucket is
 formed, so groups of exact copies cost one row however large they are.
 
@@ -25,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlytics.llm import textscan
@@ -38,6 +44,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+CENTRES = 16
 
 _SIGNATURE_SCHEMA = "row_id {id_type}, n_shingles bigint, set_id binary, text_key bigint, bands array<bigint>"
 
@@ -147,19 +154,46 @@ def full_sets(df: DataFrame, wanted: KeyFilter, text_col: str = "text") -> DataF
     return df.select(F.col(text_col).cast("string")).mapInArrow(scan, "set_id binary, shingles array<bigint>")
 
 
-def candidate_pairs(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Star-shaped candidate pairs (``a``, ``b``) of classes that share a bucket."""
-    entries = classes.select("set_id", F.explode("bands").alias("bucket"))
+def bucket_members(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """Classes by bucket (``bucket``, ``set_id``, ``n_shingles``), for buckets of two or more.
+
+    ``reach`` says how many bucket mates a class has overall; the least edited
+    text of a group of near copies has the most.
+    """
+    entries = classes.select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = materialize(spark, entries.join(shared, "bucket"))
     reach = members.groupBy("set_id").agg(F.sum("members").alias("reach"))
-    centres = (members.join(reach, "set_id").groupBy("bucket")
-               .agg(F.max(F.struct("reach", "set_id")).alias("top"))
+    return materialize(spark, members.drop("members").join(reach, "set_id"))
+
+
+def star_pairs(spark: SparkSession, members: DataFrame) -> DataFrame:
+    """Candidate pairs (``a``, ``b``) of every member of a bucket with the one of most reach."""
+    centres = (members.groupBy("bucket").agg(F.max(F.struct("reach", "set_id")).alias("top"))
                .select("bucket", F.col("top.set_id").alias("a")))
     return (members.join(materialize(spark, centres), "bucket")
             .where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct())
 
 
+def bridging_pairs(spark: SparkSession, members: DataFrame, groups: DataFrame, used: int) -> DataFrame:
+    """Candidate pairs between components that share a bucket, around its next ``CENTRES`` centres.
+
+    ``used`` members of each bucket were centres before. Pairs whose sizes alone
+    rule out the similarity are left out.
+    """
+    placed = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    still_open = materialize(spark, placed.join(mixed.select("bucket"), "bucket", "left_semi"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "set_id"))
+    centres = (still_open.withColumn("rank", rank).where((F.col("rank") <= used + CENTRES) & (F.col("rank") > used))
+               .select("bucket", F.col("set_id").alias("centre"), F.col("component").alias("around"),
+                       F.col("n_shingles").alias("size")))
+    alike = 100 * F.least("size", "n_shingles") >= MIN_SIMILARITY_PERCENT * F.greatest("size", "n_shingles")
+    return (still_open.join(centres, "bucket").where((F.col("component") != F.col("around")) & alike)
+            .select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct())
+
+
 def confirmed_pairs(pairs: DataFrame, sets: DataFrame,
                     min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``min_percent`` of their union."""
@@ -171,6 +205,18 @@ def confirmed_pairs(pairs: DataFrame, sets: DataFrame,
             .where(100 * F.col("common") >= min_percent * union).select("a", "b"))
 
 
+def linked_groups(spark: SparkSession, members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components over the confirmed ``pairs`` and over the links that their stars missed."""
+    links = materialize(spark, confirmed_pairs(pairs, sets))
+    groups, used = connected_components(spark, links), 0
+    while True:
+        found = materialize(spark, confirmed_pairs(bridging_pairs(spark, members, groups, used), sets))
+        if found.isEmpty():
+            return groups
+        links, used = links.union(found), used + CENTRES
+        groups = connected_components(spark, links)
+
+
 def near_duplicate_components(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
                               text_col: str = "text") -> DataFrame:
     """Per row of ``df``: its id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -180,12 +226,12 @@ def near_duplicate_components(spark: SparkSession, df: DataFrame, id_col: str =
     """
     signed = materialize(spark, text_signatures(df, id_col, text_col))
     of_text = signed.where("set_id IS NOT NULL")
-    classes = of_text.select("set_id", "text_key", "bands").dropDuplicates(["set_id"])
-    pairs = materialize(spark, candidate_pairs(spark, classes))
+    members = bucket_members(spark, of_text.select("set_id", "n_shingles", "bands").dropDuplicates(["set_id"]))
+    pairs = materialize(spark, star_pairs(spark, members))
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = KeyFilter(of_text.select("set_id", "text_key").join(used, "set_id", "left_semi"), "text_key")
     sets = materialize(spark, full_sets(df, wanted, text_col).dropDuplicates(["set_id"]))
-    groups = connected_components(spark, confirmed_pairs(pairs, sets))
+    groups = linked_groups(spark, members, pairs, sets)
     smallest = of_text.groupBy("set_id").agg(F.min("row_id").alias("smallest"))
     grouped = smallest.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = materialize(spark, grouped.select("set_id", "smallest", F.coalesce("component", "set_id").alias("component")))

@@ -44,6 +44,26 @@ def test_near_duplicates_link_copies_and_leave_others(spark):
     assert kept.columns == ["doc_id", "text", "body", "spans"]
 
 
+def test_near_duplicate_components_equal_brute_force(spark):
+    """Copies edited to different degrees: some are alike only to copies other than the least edited one."""
+    rng = random.Random(6)
+    base, texts = prose(106, 120), []
+    for _ in range(25):
+        words = list(base)
+        for _ in range(rng.randrange(2, 6)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(8)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if component[i] != component[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    got = by_id(near_duplicates.near_duplicate_components(spark, docs(spark, texts)))
+    assert [got[i]["component_id"] for i in range(len(texts))] == component
+
+
 @pytest.mark.parametrize("crowded", [30_000, 1])
 def test_repeated_passages_equal_brute_force(spark, crowded, monkeypatch):
     rng = random.Random(3)
