@@ -250,8 +250,8 @@ def keep_one_of_each(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     Repeated rows of the kept id and text become one row.
     """
     found = near_duplicate_components(spark, df, id_col, text_col)
-    kept = found.where("kept").select(F.col(id_col).alias("kept_id")).distinct()
-    return (df.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = found.where("kept").select(id_col).distinct().alias("kept")
+    return (df.alias("docs").join(kept, F.col(f"docs.{id_col}").eqNullSafe(F.col(f"kept.{id_col}")), "left_semi")
             .dropDuplicates([id_col, text_col]))
 
 

@@ -249,20 +249,25 @@ def repeated_spans(spark: SparkSession, df: DataFrame, text_col: str = "text", c
 
 
 def without_repeats(spark: SparkSession, df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``df`` with ``removed`` (byte ranges) and ``kept`` (the remaining bytes) of each text."""
+    """``df`` with ``body`` (the bytes of each text), ``removed`` (byte ranges) and ``kept`` (the remaining bytes).
+
+    Columns of these names in ``df`` are replaced.
+    """
     spans = materialize(spark, repeated_spans(spark, df, text_col))
     body = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
-    joined = df.withColumn("body", body).join(spans, F.unhex(F.md5("body")) == F.col("text_id"), "left").drop("text_id")
+    joined = (df.withColumn("body", body).drop("removed", "kept").alias("docs")
+              .join(spans.alias("found"), F.unhex(F.md5("docs.body")) == F.col("found.text_id"), "left"))
 
     def step(state: Column, s: Column) -> Column:
         piece = F.substring(F.col("body"), state["at"] + 1, s["start"] - state["at"])
         return F.struct(s["end"].alias("at"), F.concat(state["out"], piece).alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.lit(b"").alias("out"))
-    rest = F.aggregate("spans", begin, step, lambda x: F.concat(
+    rest = F.aggregate("found.spans", begin, step, lambda x: F.concat(
         x["out"], F.substring(F.col("body"), x["at"] + 1, F.octet_length("body"))))
-    return (joined.withColumn("kept", F.when(F.col("spans").isNull(), F.col("body")).otherwise(rest))
-            .withColumn("removed", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))).drop("spans"))
+    kept = F.when(F.col("found.spans").isNull(), F.col("body")).otherwise(rest)
+    removed = F.coalesce("found.spans", F.array().cast(spans.schema["spans"].dataType))
+    return joined.select("docs.*", kept.alias("kept"), removed.alias("removed"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

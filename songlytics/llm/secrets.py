@@ -43,7 +43,11 @@ def _by_start(spans: Column) -> Column:
 
 
 def scan_secrets(spark: SparkSession, df: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
-    """``df`` with ``secret_spans``; scans only blobs that the table at ``ledger`` lacks."""
+    """``df`` with ``secret_spans``; scans only blobs that the table at ``ledger`` lacks.
+
+    A column of that name in ``df`` is replaced.
+    """
+    df = df.drop("secret_spans")
     body = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = df.select(F.sha2(body, 256).alias("blob"), body.alias("body"))
     unseen = texts.dropDuplicates(["blob"])
@@ -54,10 +58,10 @@ def scan_secrets(spark: SparkSession, df: DataFrame, ledger: str, text_col: str
     (scanned.select("blob", F.lit(RULE_VERSION).alias("rule_version"), _by_start(F.col("spans")).alias("secret_spans"))
      .write.mode("append").parquet(ledger))
     findings = (spark.read.parquet(ledger).where((F.col("rule_version") == RULE_VERSION) & (F.size("secret_spans") > 0))
-                .select(F.col("blob").alias("secret_blob"), "secret_spans"))
-    joined = df.join(findings, F.sha2(body, 256) == F.col("secret_blob"), "left").drop("secret_blob")
+                .select("blob", "secret_spans"))
+    joined = df.alias("docs").join(findings.alias("found"), F.sha2(body, 256) == F.col("found.blob"), "left")
     nothing = F.array().cast(findings.schema["secret_spans"].dataType)
-    return joined.withColumn("secret_spans", F.coalesce("secret_spans", nothing))
+    return joined.select("docs.*", F.coalesce("found.secret_spans", nothing).alias("secret_spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -75,9 +79,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_secrets(spark: SparkSession, df: DataFrame, ledger: str, text_col: str = "text") -> DataFrame:
     """``df`` with every secret in its texts masked, its columns otherwise unchanged."""
-    found = scan_secrets(spark, df, ledger, text_col)
-    clean = F.when(F.size("secret_spans") > 0, masked(F.col(text_col), F.col("secret_spans"))).otherwise(F.col(text_col))
-    return found.withColumn(text_col, clean).select(*df.columns)
+    found = scan_secrets(spark, df.select(F.struct("*").alias("row")), ledger, f"row.{text_col}")
+    text = F.col(f"row.{text_col}")
+    clean = F.when(F.size("secret_spans") > 0, masked(text, F.col("secret_spans"))).otherwise(text)
+    return found.select(F.col("row").withField(text_col, clean).alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

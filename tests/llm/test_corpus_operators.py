@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from songlytics.llm import (decontamination, near_duplicates, packing, personal_data, quality, repeated_passages, secrets,
                             sharding, url_rules, warc)
@@ -78,7 +79,7 @@ def test_repeated_passages_equal_brute_force(spark, crowded, monkeypatch):
         for i in range(len(d) - 199):
             seen[d[i:i + 200]] = seen.get(d[i:i + 200], 0) + 1
     monkeypatch.setattr(repeated_passages.repeated_spans, "__defaults__", ("text", crowded))
-    got = by_id(repeated_passages.without_repeats(spark, docs(spark, texts).select("doc_id", "text")))
+    got = by_id(repeated_passages.without_repeats(spark, docs(spark, texts)))
     for i, d in enumerate(data):
         gone = np.zeros(len(d), bool)
         for k in range(len(d) - 199):
@@ -213,3 +214,20 @@ def test_salvage_skips_damage_and_reports_gaps(packed):
     assert [r.problem is None for r in found] == [True, True, False, True, False]
     assert sum(r.size for r in found) == len(data)
     assert re.search(b"page 3", found[3].payload)
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    """Stages return the columns they were given, whatever their names, and accept tables without rows."""
+    names = ["kept_id", "kept", "found", "row", "blob", "secret_spans", "removed", "component"]
+    text = " ".join(prose(20, 60))
+    wide = docs(spark, [text, text, None]).select("*", *[F.lit("own").alias(n) for n in names])
+    items = spark.createDataFrame([("a", "no such words here")], "item_id string, text string")
+    stages = [quality.keep_good, lambda d: near_duplicates.keep_one_of_each(spark, d),
+              lambda d: decontamination.drop_contaminated(d, items),
+              lambda d: secrets.mask_secrets(spark, d, new_work_dir(spark, "ledger"))]
+    for stage, left in zip(stages, [2, 2, 3, 3]):
+        got = stage(wide)
+        rows = got.collect()
+        assert got.columns == wide.columns and len(rows) == left
+        assert all(r[n] == "own" for r in rows for n in names)
+        assert stage(wide.where("false")).collect() == []
