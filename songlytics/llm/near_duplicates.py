@@ -10,10 +10,12 @@ number of pairs grows with the members and not with their square. Pairs are
 then confirmed on the full shingle sets and joined to components.
 
 Two texts can be alike and yet both differ from the centre of their star. So
-where a bucket still holds several components, its next ``CENTRES`` members
-become centres towards the other components, until that yields no new link. In
-buckets of up to ``CENTRES`` members this compares everything that is not yet
-joined.
+where a bucket still holds several components, its ``CENTRES`` members of most
+reach are compared with the other components, which joins most of what belongs
+together, and then every member is. In the end no two texts that share a bucket
+are in different components without having been compared. Set sizes and
+parity sketches, which never rule out a pair that is alike, leave few of these
+pairs for the full sets.
 
 Texts with equal shingle sets collapse to one class before any bucket is
 formed, so groups of exact copies cost one row however large they are.
@@ -31,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlytics.llm import textscan
@@ -45,8 +47,11 @@ MIN_SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 CENTRES = 16
+SKETCH_WORDS = 16
+MEMBERS_PER_TASK = 1000
 
-_SIGNATURE_SCHEMA = "row_id {id_type}, n_shingles bigint, set_id binary, text_key bigint, bands array<bigint>"
+_SIGNATURE_SCHEMA = ("row_id {id_type}, n_shingles bigint, set_id binary, text_key bigint, bands array<bigint>, "
+                     "sketch array<bigint>")
 
 
 @functools.cache
@@ -85,6 +90,16 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles per slot is odd, as ``SKETCH_WORDS`` words of 64 bits.
+
+    A shingle that only one of two sets has flips one bit, so the sketches of
+    two sets differ in at most as many bits as the sets differ in shingles.
+    """
+    slots = (shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1).view(np.uint64)
+
+
 def shingle_sets(texts: textscan.Texts) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text; shorter texts are one shingle."""
     lowered = textscan.Texts(textscan.LOWER[texts.data], texts.offsets)
@@ -125,11 +140,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([_set_id(s) for s in sets], pa.binary()),
                 pa.array(_text_keys(texts).view(np.int64)),
                 _list_array([band_keys(signature(s)) if len(s) else s for s in sets]),
-            ], ["row_id", "n_shingles", "set_id", "text_key", "bands"])
+                _list_array([parity_sketch(s) if len(s) else s for s in sets]),
+            ], ["row_id", "n_shingles", "set_id", "text_key", "bands", "sketch"])
 
 
 def text_signatures(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its id, shingle count, the id of its shingle set, a hash of the text and bucket keys."""
+    """Per row its id, shingle count, the id of its shingle set, a hash of the text, bucket keys and sketch."""
     rows = df.select(F.col(id_col).alias("row_id"), F.col(text_col).cast("string").alias("body"))
     schema = _SIGNATURE_SCHEMA.format(id_type=rows.schema["row_id"].dataType.simpleString())
     return rows.mapInArrow(_signatures, schema)
@@ -155,7 +171,7 @@ def full_sets(df: DataFrame, wanted: KeyFilter, text_col: str = "text") -> DataF
 
 
 def bucket_members(spark: SparkSession, classes: DataFrame) -> DataFrame:
-    """Classes by bucket (``bucket``, ``set_id``, ``n_shingles``), for buckets of two or more.
+    """Classes by bucket (``bucket``, ``set_id``, ``n_shingles``, ``sketch``), for buckets of two or more.
 
     ``reach`` says how many bucket mates a class has overall; the least edited
     text of a group of near copies has the most.
@@ -164,7 +180,8 @@ def bucket_members(spark: SparkSession, classes: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = materialize(spark, entries.join(shared, "bucket"))
     reach = members.groupBy("set_id").agg(F.sum("members").alias("reach"))
-    return materialize(spark, members.drop("members").join(reach, "set_id"))
+    about = reach.join(classes.select("set_id", "sketch"), "set_id")
+    return materialize(spark, members.drop("members").join(about, "set_id"))
 
 
 def star_pairs(spark: SparkSession, members: DataFrame) -> DataFrame:
@@ -175,22 +192,35 @@ def star_pairs(spark: SparkSession, members: DataFrame) -> DataFrame:
             .where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct())
 
 
-def bridging_pairs(spark: SparkSession, members: DataFrame, groups: DataFrame, used: int) -> DataFrame:
-    """Candidate pairs between components that share a bucket, around its next ``CENTRES`` centres.
+def _may_be_alike() -> Column:
+    """Whether sizes and sketches of a centre and a member allow ``MIN_SIMILARITY_PERCENT``."""
+    sizes = 100 * F.least("size", "n_shingles") >= MIN_SIMILARITY_PERCENT * F.greatest("size", "n_shingles")
+    differ = functools.reduce(Column.__add__, [
+        F.bit_count(F.get("drawn", F.lit(i)).bitwiseXOR(F.get("sketch", F.lit(i)))) for i in range(SKETCH_WORDS)])
+    most = (100 - MIN_SIMILARITY_PERCENT) * (F.col("size") + F.col("n_shingles"))
+    return sizes & ((100 + MIN_SIMILARITY_PERCENT) * differ <= most)
+
+
+def bridging_pairs(spark: SparkSession, members: DataFrame, groups: DataFrame, every_member: bool) -> DataFrame:
+    """Candidate pairs between components that share a bucket, around its first ``CENTRES`` or all members.
 
-    ``used`` members of each bucket were centres before. Pairs whose sizes alone
-    rule out the similarity are left out.
+    The members of a large bucket are dealt over several tasks, each of which
+    gets all centres.
     """
     placed = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    still_open = materialize(spark, placed.join(mixed.select("bucket"), "bucket", "left_semi"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "set_id"))
-    centres = (still_open.withColumn("rank", rank).where((F.col("rank") <= used + CENTRES) & (F.col("rank") > used))
-               .select("bucket", F.col("set_id").alias("centre"), F.col("component").alias("around"),
-                       F.col("n_shingles").alias("size")))
-    alike = 100 * F.least("size", "n_shingles") >= MIN_SIMILARITY_PERCENT * F.greatest("size", "n_shingles")
-    return (still_open.join(centres, "bucket").where((F.col("component") != F.col("around")) & alike)
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
+             .where("low <> high").select("bucket", "parts"))
+    still_open = materialize(spark, placed.join(mixed, "bucket"))
+    centres = still_open
+    if not every_member:
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "set_id"))
+        centres = still_open.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
+    centres = centres.select("bucket", F.explode(F.sequence(F.lit(1), "parts")).alias("part"), F.col("set_id").alias("centre"),
+                             F.col("component").alias("around"), F.col("n_shingles").alias("size"), F.col("sketch").alias("drawn"))
+    dealt = still_open.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts") + 1)
+    return (centres.join(dealt, ["bucket", "part"]).where((F.col("component") != F.col("around")) & _may_be_alike())
             .select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct())
 
 
@@ -208,13 +238,13 @@ def confirmed_pairs(pairs: DataFrame, sets: DataFrame,
 def linked_groups(spark: SparkSession, members: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Components over the confirmed ``pairs`` and over the links that their stars missed."""
     links = materialize(spark, confirmed_pairs(pairs, sets))
-    groups, used = connected_components(spark, links), 0
-    while True:
-        found = materialize(spark, confirmed_pairs(bridging_pairs(spark, members, groups, used), sets))
-        if found.isEmpty():
-            return groups
-        links, used = links.union(found), used + CENTRES
-        groups = connected_components(spark, links)
+    groups = connected_components(spark, links)
+    for every_member in (False, True):
+        found = materialize(spark, confirmed_pairs(bridging_pairs(spark, members, groups, every_member), sets))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(spark, links)
+    return groups
 
 
 def near_duplicate_components(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
@@ -226,7 +256,7 @@ def near_duplicate_components(spark: SparkSession, df: DataFrame, id_col: str =
     """
     signed = materialize(spark, text_signatures(df, id_col, text_col))
     of_text = signed.where("set_id IS NOT NULL")
-    members = bucket_members(spark, of_text.select("set_id", "n_shingles", "bands").dropDuplicates(["set_id"]))
+    members = bucket_members(spark, of_text.select("set_id", "n_shingles", "bands", "sketch").dropDuplicates(["set_id"]))
     pairs = materialize(spark, star_pairs(spark, members))
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = KeyFilter(of_text.select("set_id", "text_key").join(used, "set_id", "left_semi"), "text_key")

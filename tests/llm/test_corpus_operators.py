@@ -65,6 +65,20 @@ def test_near_duplicate_components_equal_brute_force(spark):
     assert [got[i]["component_id"] for i in range(len(texts))] == component
 
 
+@pytest.mark.parametrize("per_task", [1000, 7])
+def test_every_member_of_a_crowded_bucket_is_compared(spark, per_task, monkeypatch):
+    """The only two alike of 60 texts in one bucket are those of least reach."""
+    monkeypatch.setattr(near_duplicates, "MEMBERS_PER_TASK", per_task)
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 2**63, 40, np.uint64)) for _ in range(60)]
+    sets[59] = np.unique(np.append(sets[58][:-3], sets[59][:3]))
+    rows = [(1, bytes([i]), len(s), 1000 - i, near_duplicates.parity_sketch(s).view(np.int64).tolist()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "bucket bigint, set_id binary, n_shingles bigint, reach bigint, sketch array<bigint>")
+    shingles = spark.createDataFrame([(bytes([i]), s.tolist()) for i, s in enumerate(sets)], "set_id binary, shingles array<bigint>")
+    groups = near_duplicates.linked_groups(spark, members, near_duplicates.star_pairs(spark, members), shingles)
+    assert {(bytes(r["node"])[0], bytes(r["component"])[0]) for r in groups.collect()} == {(58, 58), (59, 58)}
+
+
 @pytest.mark.parametrize("crowded", [30_000, 1])
 def test_repeated_passages_equal_brute_force(spark, crowded, monkeypatch):
     rng = random.Random(3)
