@@ -18,17 +18,24 @@ from songlytics.llm.spans import SpanRule, count_kind, find_spans, of_kinds, spa
 from songlytics.llm.tables import corpus_table
 from songlytics.session import new_work_dir, path_exists
 
-RULE_VERSION = 1
+RULE_VERSION = 2
 MASK = "[REMOVED]"
 
 _NAMED_VALUE = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
 
+# A private key reaches to its END line. Where that is missing, it is the header fields and the lines of
+# base64 that follow, of which the last may be short. Line breaks may be written as \n.
+_BREAK = r"(?:\s|\\[nr])++"
+_TO_END_LINE = r"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_KEY_LINES = (rf"(?:{_BREAK}[A-Za-z-]++:\x20[^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+              rf"(?:{_BREAK}[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\"'\\\r\n]|$)))?+")
+
 RULES = [
     SpanRule("assign", _NAMED_VALUE + "[A-Za-z0-9+/_.=-]++",
              lambda v: F.length(F.regexp_replace(v, "^" + _NAMED_VALUE, "")) >= 12),
     SpanRule("access", "AKIA[A-Z0-9]{14,}", needs="AKIA"),
     SpanRule("hex", "[0-9a-f]{16,}"),
-    SpanRule("key_block", "-----BEGIN [A-Z ]*PRIVATE KEY-----", needs="PRIVATE KEY"),
+    SpanRule("key_block", f"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END_LINE}|{_KEY_LINES})?+", needs="PRIVATE KEY"),
     SpanRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", needs="eyJ"),
 ]
 BASE_KINDS = ["assign", "access", "hex"]

@@ -137,6 +137,21 @@ def test_personal_data_spans(spark):
     assert got[4] == got[5] == got[6] == []
 
 
+def test_private_keys_are_masked_with_their_body(spark):
+    """The keys are made up for the test."""
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MIIEmadeUp+/" * 5 + "Test"] * 20 + ["shortEnd"])
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    texts = [f"a {begin}\n{body}\n{end} b", f"a {begin}\n{fields}{body}\n{end} b", f"a {begin}\n{body}\nand so on",
+             f"a {begin}\n{fields}{body}", f"a {begin} is a first line", 'a "' + f"{begin}\n{body}\n{end}".replace("\n", "\\n") + '" b',
+             f"a {begin}\n{body}\n{begin}\n{body}\n{end} b", f"a {begin}\n" + "x-y " * 50_000]
+    got = by_id(secrets.mask_secrets(spark, docs(spark, texts), new_work_dir(spark, "ledger")))
+    mask = secrets.MASK
+    assert [got[i]["text"] for i in range(7)] == [
+        f"a {mask} b", f"a {mask} b", f"a {mask}\nand so on", f"a {mask}", f"a {mask} is a first line", f'a "{mask}" b', f"a {mask}\n{mask} b"]
+    assert got[7]["text"] == f"a {mask}\n" + "x-y " * 50_000
+
+
 def test_secrets_are_scanned_once_and_masked(spark):
     text = 'x password: "abcdefgh12345" y 0123456789abcdef0 token=short'
     ledger = new_work_dir(spark, "ledger")
