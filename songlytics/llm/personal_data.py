@@ -62,6 +62,25 @@ class Kind:
     context: str
 
 
+#: Country codes of international account numbers by the length that the country has fixed.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers of the length of their country, so that words and numbers after them stay outside.
+
+    Codes without a known length take all that follows.
+    """
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{length - 4}}}+" for length, codes in ACCOUNT_LENGTHS.items()]
+    codes = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{codes})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # A match can only start where the last one ended or where its run of characters starts; trying
 # no other place keeps the search linear in long runs and finds the same matches.
 KINDS = [
@@ -71,8 +90,7 @@ KINDS = [
     # Digits follow on to the end of the match, so one of fewer than 16 need not be proposed.
     Kind(SpanRule("card", r"(?=[0-9](?:[\x20-]?[0-9]){15})[0-9](?:[\x20-]?[0-9])++", _is_card), 0.7, "card|visa|credit|pay"),
     Kind(SpanRule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, "+"), 0.6, "phone|call|tel|mobile|fax"),
-    Kind(SpanRule("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _is_account),
-         0.7, "iban|account|bank|transfer"),
+    Kind(SpanRule("account", _account_pattern(), _is_account), 0.7, "iban|account|bank|transfer"),
     Kind(SpanRule("identity", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", needs="-"), 0.3, "ssn|social|security|identity"),
 ]
 #: Kinds that count by their pattern and check alone.

@@ -137,6 +137,15 @@ def test_personal_data_spans(spark):
     assert got[4] == got[5] == got[6] == []
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """Made-up and sample numbers before capitalised words, other numbers and each other."""
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} Thanks", f"{german} BIC", f"{german} 2024", f"{german} {british} A", "DE89 3704 0044 0532 0130 01 Thanks", f"{german}X"]
+    got = by_id(personal_data.personal_data(docs(spark, texts)))
+    found = [[s["value"] for s in got[i]["spans"] if s["kind"] == "account"] for i in range(6)]
+    assert found == [[german], [german], [german], [german, british], [], []]
+
+
 def test_private_keys_are_masked_with_their_body(spark):
     """The keys are made up for the test."""
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
