@@ -19,7 +19,7 @@ def newest_per_track(deliveries: DataFrame) -> DataFrame:
     best = deliveries.groupBy("track_id").agg(
         F.max(F.struct("modified_at", "path", *rest)).alias("d"))
     return best.select("track_id", *[F.col(f"d.{c}").alias(c) for c in rest],
-                       F.col("d.modified_at").alias("modified_at"))
+                       F.col("d.modified_at").alias("modified_at"), F.col("d.path").alias("path"))
 
 
 def upsert(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:

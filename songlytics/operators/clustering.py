@@ -9,9 +9,10 @@ to the lower cluster number. No join with the centres is needed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 from songlytics.functions.features import squared_euclidean
 
 Centres = list[list[float]]
+#: Songs on which the models of a sweep start; all songs take part after that.
+SAMPLE_SONGS = 20_000
 
 
 def fit_centres(features: DataFrame, cols: Sequence[str], k: int,
@@ -59,21 +62,87 @@ def centres_frame(spark: SparkSession, centres: Centres, names: Sequence[str],
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
-def sweep(features: DataFrame, cols: Sequence[str], ks: Sequence[int],
-          max_iter: int = 20, seed: int = 42, parallelism: int = 4) -> dict[int, Centres]:
-    """Fit one model per k over the same persisted features.
+def _assigned(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre of every point and the squared distance to it."""
+    squared = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+    nearest = squared.argmin(axis=1)
+    return nearest, np.maximum(squared[np.arange(len(points)), nearest], 0)
+
+
+def _sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre the number of its points and the sum of each coordinate."""
+    nearest, _ = _assigned(points, centres)
+    columns = [None, *points.T]
+    return np.column_stack([np.bincount(nearest, c, len(centres)) for c in columns]).astype(np.float64)
+
+
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Every centre at the mean of its points; one without points stays."""
+    counts = sums[:, :1]
+    return np.where(counts > 0, sums[:, 1:] / np.maximum(counts, 1), centres)
 
-    The fits are independent, so they are submitted from a small thread pool
-    and Spark runs their jobs side by side, as MLlib's tuning does.
+
+def starting_centres(sample: np.ndarray, k: int, rng: np.random.Generator, tries: int = 3, rounds: int = 15) -> np.ndarray:
+    """Centres fitted to a sample: drawn far apart (k-means++), improved, the best of some tries."""
+    best, least = None, np.inf
+    for _ in range(tries):
+        centres = sample[rng.integers(len(sample), size=1)]
+        while len(centres) < k:
+            far = _assigned(sample, centres)[1]
+            chance = far / far.sum() if far.sum() > 0 else None
+            centres = np.concatenate([centres, sample[rng.choice(len(sample), 1, p=chance)]])
+        for _ in range(rounds):
+            centres = _moved(centres, _sums(sample, centres))
+        error = _assigned(sample, centres)[1].sum()
+        if error < least:
+            best, least = centres, error
+    return best
+
+
+def sweep(features: DataFrame, cols: Sequence[str], ks: Sequence[int],
+          max_iter: int = 20, seed: int = 42, tolerance: float = 1e-4) -> dict[int, Centres]:
+    """Fit k-means for every k at once, in at most ``max_iter`` passes over the songs.
+
+    Each pass assigns every song to its nearest centre in all models and
+    returns one sum per centre, so the models share the reading of the songs.
+    Models start from centres fitted to a sample of about ``SAMPLE_SONGS``
+    songs and stop when no centre moves more than ``tolerance``.
+    ``features`` is read once per pass and should be a stored table.
     """
-    cached = features.select(*cols).persist()
-    try:
-        cached.count()
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = {k: pool.submit(fit_centres, cached, cols, k, max_iter, seed) for k in ks}
-            return {k: f.result() for k, f in futures.items()}
-    finally:
-        cached.unpersist()
+    points = features.select(*[F.col(c).cast("double") for c in cols])
+    count = points.count()
+    if not count:
+        return {k: [] for k in ks}
+    sample = points.sample(min(1.0, SAMPLE_SONGS / count), seed=seed).toArrow() if count > SAMPLE_SONGS else points.toArrow()
+    sample = np.column_stack([sample.column(c).to_numpy() for c in cols])
+    rng = np.random.default_rng(seed)
+    models = {k: starting_centres(sample, k, rng) for k in ks}
+    moving = list(ks)
+    for _ in range(max_iter):
+        current = {k: models[k] for k in moving}
+
+        def add_up(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
+            totals = {k: np.zeros((k, len(cols) + 1)) for k in current}
+            for batch in batches:
+                if batch.num_rows:
+                    rows = np.column_stack([c.to_numpy() for c in batch.columns])
+                    for k, centres in current.items():
+                        totals[k] += _sums(rows, centres)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(list(totals), [t.size for t in totals.values()])),
+                 pa.array(np.concatenate([np.arange(t.size) for t in totals.values()])),
+                 pa.array(np.concatenate([t.ravel() for t in totals.values()]))], ["k", "place", "total"])
+
+        added = points.mapInArrow(add_up, "k bigint, place bigint, total double").groupBy("k", "place").agg(F.sum("total").alias("total"))
+        added = added.toPandas().sort_values(["k", "place"])
+        for k, totals in added.groupby("k")["total"]:
+            before = models[k]
+            models[k] = _moved(before, totals.to_numpy().reshape(k, -1))
+            if ((models[k] - before) ** 2).sum(axis=1).max() <= tolerance**2:
+                moving.remove(k)
+        if not moving:
+            break
+    return {k: centres.tolist() for k, centres in models.items()}
 
 
 def nearest_in(cols: Sequence[str], centres: F.Column) -> F.Column:

@@ -7,8 +7,10 @@ four are finite; a song is represented by its smallest usable track_id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,59 +138,73 @@ def scaled_features(tracks: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFr
     return scale_songs(songs, collect_ranges(ranges), keep), ranges
 
 
-def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                      accuracy: int = 10_000, slack: float = 1.0) -> dict[str, list[float]]:
+#: Bits of a double that each pass of the percentile search settles.
+DIGIT_BITS = (12, 13, 13, 13, 13)
+
+
+def _ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Doubles as unsigned numbers of the same order."""
+    bits = (values + 0.0).view(np.int64)
+    return np.where(bits < 0, ~bits, bits ^ np.int64(-2**63)).view(np.uint64)
+
+
+def _from_ordered_bits(bits: int) -> float:
+    bits = bits ^ 2**63 if bits >= 2**63 else bits ^ (2**64 - 1)
+    return float(np.array([bits], np.uint64).view(np.float64)[0])
+
+
+def _digit_counts(df: DataFrame, cols: Sequence[str], prefixes: dict[str, set[int]], shift: int, bits: int) -> DataFrame:
+    """How many values of each column continue one of its ``prefixes`` with which next digit."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {(i, p): np.zeros(2**bits, np.int64) for i, c in enumerate(cols) for p in prefixes[c]}
+        for batch in batches:
+            for i, c in enumerate(cols):
+                rest = _ordered_bits(batch.column(i).to_numpy()) >> np.uint64(shift)
+                lead = rest >> np.uint64(bits)
+                for p in prefixes[c]:
+                    totals[i, p] += np.bincount((rest[lead == np.uint64(p)] & np.uint64(2**bits - 1)).astype(np.int64), minlength=2**bits)
+        for (i, p), found in totals.items():
+            digits = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(digits), i)), pa.array(np.full(len(digits), p, np.int64)),
+                                              pa.array(digits), pa.array(found[digits])], ["col", "prefix", "digit", "n"])
+
+    return (df.select(*[F.col(c).cast("double") for c in cols]).mapInArrow(count, "col bigint, prefix bigint, digit bigint, n bigint")
+            .groupBy("col", "prefix", "digit").agg(F.sum("n").alias("n")))
+
+
+def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
     """Exact percentiles with linear interpolation at position p * (n - 1).
 
-    Two passes, neither holding the values in one task. A Greenwald-Khanna
-    sketch (rank error n / accuracy) brackets the two order statistics each
-    percentile needs; a second aggregate counts the values below each bracket
-    and returns the distinct values inside it with their counts, at most
-    about 4 * (n / accuracy + 2) per bracket whatever the ties. Walking those
-    counts gives the exact order statistics. Should a bracket miss its ranks,
-    the search repeats with brackets ``slack`` times as wide. Columns must
-    hold no nulls.
+    The order statistics on either side of a position are found digit by digit:
+    each pass counts how the values continue what is known of them so far. A
+    pass returns at most 2**13 counts for each, so neither tasks nor the driver
+    hold more for a billion rows than for a thousand. Columns must hold no nulls.
     """
     n = df.count()
     if n == 0:
         return {c: [float("nan")] * len(probs) for c in cols}
-    margin = slack * n / accuracy + 2
-    plan = []  # (col, prob index, lower rank, fraction, q_lo, q_hi)
+    positions = [p * (n - 1) for p in probs]
+    ranks = {r for p in positions for r in (int(p), min(int(p) + 1, n - 1))}
+    # Per column and rank: the leading bits of the value and its rank among those that share them.
+    known = {(c, r): (0, r) for c in cols for r in ranks}
+    shift = 64
+    for bits in DIGIT_BITS:
+        shift -= bits
+        prefixes = {c: {known[c, r][0] for r in ranks} for c in cols}
+        counts: dict[tuple, list] = {}
+        for row in _digit_counts(df, cols, prefixes, shift, bits).collect():
+            counts.setdefault((cols[row["col"]], row["prefix"]), []).append((row["digit"], row["n"]))
+        for (c, r), (prefix, place) in known.items():
+            for digit, found in sorted(counts[c, prefix]):
+                if place < found:
+                    known[c, r] = (prefix << bits | digit, place)
+                    break
+                place -= found
+    value = {key: _from_ordered_bits(bits) for key, (bits, _) in known.items()}
+    out = {}
     for c in cols:
-        for i, p in enumerate(probs):
-            pos = p * (n - 1)
-            lo = int(pos)
-            plan.append((c, i, lo, pos - lo, max(0.0, (lo - margin) / n),
-                         min(1.0, (lo + 1 + margin) / n)))
-    qs = sorted({q for *_, q_lo, q_hi in plan for q in (q_lo, q_hi)})
-    row = df.agg(*[F.percentile_approx(c, qs, accuracy).alias(c) for c in cols]).first()
-    brackets = [(c, i, lo, frac, row[c][qs.index(q_lo)], row[c][qs.index(q_hi)])
-                for c, i, lo, frac, q_lo, q_hi in plan]
-    below = df.agg(*[F.count(F.when(F.col(c) < v_lo, True)).alias(f"b{j}")
-                     for j, (c, _, _, _, v_lo, _) in enumerate(brackets)]).first()
-    # One pass: each row lists the brackets it falls into, then (bracket,
-    # value) pairs are counted with a partial aggregate.
-    hits = F.array(*[F.when(F.col(c).between(v_lo, v_hi),
-                            F.struct(F.lit(j).alias("j"), F.col(c).cast("double").alias("v")))
-                     for j, (c, _, _, _, v_lo, v_hi) in enumerate(brackets)])
-    union = (df.select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
-             .groupBy("h.j", "h.v").count())
-    values: dict[int, list] = {}
-    for r in union.collect():
-        values.setdefault(r["j"], []).append((r["v"], r["count"]))
-    out = {c: [0.0] * len(probs) for c in cols}
-    for j, (c, i, lo, frac, v_lo, v_hi) in enumerate(brackets):
-        rank = below[f"b{j}"]
-        stats = {}
-        for v, cnt in sorted(values.get(j, [])):
-            for target in (lo, lo + 1):
-                if target not in stats and rank <= target < rank + cnt:
-                    stats[target] = v
-            rank += cnt
-        if lo not in stats or (frac > 0 and lo + 1 not in stats):
-            return exact_percentiles(df, cols, probs, accuracy, slack * 8)
-        x = stats[lo]
-        out[c][i] = x if frac == 0 else x + frac * (stats[lo + 1] - x)
+        ends = [(value[c, int(p)], value[c, min(int(p) + 1, n - 1)], p - int(p)) for p in positions]
+        out[c] = [low if part == 0 else low + part * (high - low) for low, high, part in ends]
     return out
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songlytics.operators import catalogue as cat
 from songlytics.plans._io import out_folder, tables, write_table
@@ -14,6 +15,24 @@ from songlytics.sources.tables import TRACK_COLUMNS, TRACKS
 from songlytics.sources.text_files import scan_files
 
 
+#: Columns of label files; a file has one of the labels or both.
+LABEL_FILE = T.StructType().add("track_id", "string").add("genre", "string").add("style", "string")
+#: Columns of a listener's history file.
+HISTORY_FILE = T.StructType().add("SongId", "string").add("PlayCount", "long")
+
+
+def _load_csv(spark: SparkSession, files: DataFrame, schema: T.StructType, key: str, path: str) -> DataFrame:
+    """Usable records of whole CSV files; the others are written to ``<path>/rejects`` with a reason."""
+    records = materialize(spark, csv.parse_files(files, schema, key))
+    good = F.col("reason").isNull()
+    write_table(records.filter(~good).select("path", "record", "reason"), f"{path}/rejects")
+    return records.filter(good)
+
+
+def _csv_source(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
+    return scan_files(spark, folder, "*.csv") if folder else tables(spark, data_dir, table)[0]
+
+
 def load_catalogue_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        folder: str | None = None) -> DataFrame:
     """Catalogue rows of CSV part files whose headers may differ in order and columns.
@@ -22,15 +41,44 @@ def load_catalogue_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``folder``. Records that cannot be used are written to ``<out>/rejects``
     with a reason, the others to ``<out>/catalogue``, which is returned.
     """
-    files = scan_files(spark, folder, "*.csv") if folder else tables(spark, data_dir, "catalogue_csv")[0]
     path = out_folder(spark, out_dir, "load_catalogue_csv")
-    records = materialize(spark, csv.parse_files(files, TRACKS, "track_id"))
-    good = F.col("reason").isNull()
-    write_table(records.filter(~good).select("path", "record", "reason"), f"{path}/rejects")
-    write_table(records.filter(good).select("path", *TRACK_COLUMNS), f"{path}/catalogue")
+    good = _load_csv(spark, _csv_source(spark, data_dir, "catalogue_csv", folder), TRACKS, "track_id", path)
+    write_table(good.select("path", *TRACK_COLUMNS), f"{path}/catalogue")
     return spark.read.parquet(f"{path}/catalogue")
 
 
+def load_label_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   folder: str | None = None) -> DataFrame:
+    """Genre and style labels of CSV files, one row per record and label column of its file.
+
+    Files come from the table ``label_csv`` or, if given, from ``folder``.
+    Returns path, track_id, kind (genre or style) and label, as written to
+    ``<out>/labels``; unusable records go to ``<out>/rejects``.
+    """
+    path = out_folder(spark, out_dir, "load_label_csv")
+    good = _load_csv(spark, _csv_source(spark, data_dir, "label_csv", folder), LABEL_FILE, "track_id", path)
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("label")) for k in ("genre", "style")])
+    present = F.filter(kinds, lambda k: F.array_contains("header", k["kind"]))
+    write_table(good.select("path", "track_id", F.inline(present)), f"{path}/labels")
+    return spark.read.parquet(f"{path}/labels")
+
+
+def load_play_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        folder: str | None = None) -> DataFrame:
+    """Songs and play counts of listeners' CSV files, each named after its listener.
+
+    Files come from the table ``history_csv`` or, if given, from ``folder``.
+    Returns path, user_id, song_id and play_count, as written to
+    ``<out>/histories``; unusable records go to ``<out>/rejects``.
+    """
+    path = out_folder(spark, out_dir, "load_play_histories")
+    good = _load_csv(spark, _csv_source(spark, data_dir, "history_csv", folder), HISTORY_FILE, "SongId", path)
+    user = F.regexp_replace(F.substring_index("path", "/", -1), r"\.csv\z", "")
+    write_table(good.select("path", user.alias("user_id"), F.col("SongId").alias("song_id"),
+                            F.col("PlayCount").alias("play_count")), f"{path}/histories")
+    return spark.read.parquet(f"{path}/histories")
+
+
 def ingest_track_files(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Flatten delivered files into catalogue rows; files without rows are rejected.

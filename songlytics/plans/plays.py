@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlytics.operators import plays as ops
-from songlytics.operators import quality
+from songlytics.operators import quality, together
 from songlytics.plans._io import out_folder, tables, write_table
 
 _REPORTS = ("SELECT user_id, song_id, play_count FROM (SELECT DISTINCT * FROM play_counts) "
@@ -253,3 +253,22 @@ UNION ALL
 SELECT user_id, song_id, play_count, reported_at, received_at, 'duplicate'
 FROM c, range(1, copies) r
 """
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every song the five songs whose listeners overlap most with its own."""
+    (plays,) = tables(spark, data_dir, "play_counts")
+    return together.played_together(spark, plays)
+
+
+SONGS_PLAYED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT user_id, song_id FROM play_counts WHERE play_count > 0),
+n AS (SELECT song_id, count(*) AS listeners FROM l GROUP BY song_id),
+p AS (SELECT a.song_id, b.song_id AS other_id, count(*) AS shared
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.song_id <> b.song_id GROUP BY ALL),
+s AS (SELECT p.*, shared / (n.listeners + o.listeners - shared) AS similarity
+      FROM p JOIN n ON n.song_id = p.song_id JOIN n o ON o.song_id = p.other_id)
+SELECT song_id, CAST(rank AS INTEGER) AS rank, other_id, shared, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY similarity DESC, other_id) AS rank FROM s)
+WHERE rank <= 5
+"""

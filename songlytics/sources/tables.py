@@ -67,6 +67,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "stop_words": STOP_WORDS,
     "lyric_files": TEXT_FILES,
     "catalogue_csv": TEXT_FILES,
+    "label_csv": TEXT_FILES,
+    "history_csv": TEXT_FILES,
 }
 
 

@@ -1,14 +1,19 @@
 """Streaming jobs over play reports.
 
-Reports are landed once (exact copies dropped across batches) in a table
-partitioned by the UTC day they were counted. Each batch then recomputes only
-the days it touched, so a report arriving days late rewrites its own day.
-Totals per listener and song span all days: there each batch adds the sums of
-its own new reports, and reading the totals adds up the batches.
+Reports are landed once, in a table partitioned by the UTC day they arrived.
+Exact copies share that day, however late the report itself is, so a batch is
+compared with the newest reports only. Each batch then adds partial results of
+its own reports: sums, sets of listeners or sketches of them. Reading a result
+merges the partial ones. No batch reads a finished day or an earlier result.
+
+Landed reports carry the number of their batch. A batch that is replayed after a
+stop finds what it had landed before and replaces its own partial results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +21,7 @@ from songlytics.functions.features import utc_day
 from songlytics.operators.cleaning import distinct_tracks
 from songlytics.operators.plays import song_genres
 from songlytics.plans._io import tables
-from songlytics.session import new_work_dir, path_exists
+from songlytics.session import materialize, new_work_dir, path_exists
 from songlytics.sources.tables import PLAY_COUNTS
 from songlytics.streaming import runner
 
@@ -28,29 +33,29 @@ def report_stream(spark: SparkSession, folder: str, pattern: str = "play_counts.
     return runner.file_stream(spark, folder, PLAY_COUNTS, pattern, files_per_batch)
 
 
-def _land_by_day(spark: SparkSession, batch: DataFrame, landing: str, batch_id: int) -> list:
-    with_day = batch.withColumn("day", utc_day("reported_at")).withColumn("batch", F.lit(batch_id))
-    runner.append_new_rows(spark, with_day, landing, REPORT_COLUMNS, ["day"])
-    return runner.touched(with_day, "day")
-
+def _land(spark: SparkSession, batch: DataFrame, landing: str, batch_id: int) -> DataFrame | None:
+    """Store the new reports of a batch and return them, with the day they were counted."""
+    arrived = batch.withColumn("arrived", utc_day("received_at")).withColumn("batch", F.lit(batch_id))
+    runner.append_new_rows(spark, arrived, landing, REPORT_COLUMNS, ["batch", "arrived"], compare_by=["arrived"])
+    if not path_exists(spark, f"{landing}/batch={batch_id}"):
+        return None
+    return spark.read.parquet(landing).filter(F.col("batch") == batch_id).withColumn("day", utc_day("reported_at"))
 
-def _landed_days(spark: SparkSession, landing: str, days: list) -> DataFrame:
-    return spark.read.parquet(landing).filter(F.col("day").isin(days))
 
-
-def _daily_job(spark: SparkSession, folder: str, work: str, pattern: str,
-               per_day, files_per_batch: int = 1) -> DataFrame:
-    """Land reports by day and rebuild ``per_day(landed rows of touched days)``."""
-    landing, output = f"{work}/landing", f"{work}/output"
+def _merged_job(spark: SparkSession, folder: str, work: str, pattern: str, files_per_batch: int,
+                partial: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Land reports and keep ``partial(new reports)`` of every batch; returns all partial results."""
+    output = f"{work}/partial"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _land_by_day(spark, batch, landing, batch_id)
-        if days:
-            runner.overwrite_partitions(per_day(_landed_days(spark, landing, days)), output, ["day"])
+        landed = _land(spark, batch, f"{work}/landing", batch_id)
+        if landed is not None:
+            runner.overwrite_partitions(partial(landed).withColumn("batch", F.lit(batch_id)), output, ["batch"])
 
     runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
                          f"{work}/checkpoint")
-    return spark.read.parquet(output) if path_exists(spark, output) else None
+    nothing = partial(spark.createDataFrame([], PLAY_COUNTS).withColumn("day", utc_day("reported_at")))
+    return spark.read.schema(nothing.schema).parquet(output) if path_exists(spark, output) else nothing
 
 
 def report_dedup(spark: SparkSession, folder: str, work: str,
@@ -59,38 +64,25 @@ def report_dedup(spark: SparkSession, folder: str, work: str,
     landing = f"{work}/landing"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _land_by_day(spark, batch, landing, batch_id)
+        _land(spark, batch, landing, batch_id)
 
     runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
                          f"{work}/checkpoint")
-    return spark.read.parquet(landing).select(*REPORT_COLUMNS)
+    if not path_exists(spark, landing):
+        return spark.createDataFrame([], PLAY_COUNTS)
+    return spark.read.schema(PLAY_COUNTS).parquet(landing).select(*REPORT_COLUMNS)
 
 
 def user_song_totals(spark: SparkSession, folder: str, work: str,
                      pattern: str = "play_counts.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Running totals per (user, song), kept as one set of sums per batch.
-
-    A batch reads the stored reports of its own days only, to leave out
-    copies, and never the totals so far. Landed reports carry the number of
-    their batch, so a batch that is replayed after a stop finds what it had
-    landed before and replaces its own sums.
-    """
-    landing, output = f"{work}/landing", f"{work}/totals"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _land_by_day(spark, batch, landing, batch_id):
-            return
-        landed = runner.stored_partitions(
-            spark, batch.withColumn("day", utc_day("reported_at")), landing, ["day"])
-        sums = (landed.filter((F.col("batch") == batch_id) & (F.col("play_count") >= 0))
-                .groupBy("batch", "user_id", "song_id").agg(
-                    F.sum("play_count").alias("plays"), F.count("*").alias("reports"),
-                    F.max("reported_at").alias("last_reported")))
-        runner.overwrite_partitions(sums, output, ["batch"])
-
-    runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
-                         f"{work}/checkpoint")
-    return spark.read.parquet(output).groupBy("user_id", "song_id").agg(
+    """Running totals per (user, song), kept as one set of sums per batch."""
+    def partial(reports: DataFrame) -> DataFrame:
+        return (reports.filter(F.col("play_count") >= 0).groupBy("user_id", "song_id")
+                .agg(F.sum("play_count").alias("plays"), F.count("*").alias("reports"),
+                     F.max("reported_at").alias("last_reported")))
+
+    parts = _merged_job(spark, folder, work, pattern, files_per_batch, partial)
+    return parts.groupBy("user_id", "song_id").agg(
         F.sum("plays").alias("plays"), F.sum("reports").alias("reports"),
         F.max("last_reported").alias("last_reported"))
 
@@ -98,17 +90,21 @@ def user_song_totals(spark: SparkSession, folder: str, work: str,
 def genre_plays_daily(spark: SparkSession, folder: str, work: str, catalogue: DataFrame,
                       genre_labels: DataFrame, pattern: str = "play_counts.parquet",
                       files_per_batch: int = 1) -> DataFrame:
-    """Plays and listeners per (day, genre); late reports rewrite their own day."""
-    genres = song_genres(catalogue, genre_labels).select("song_id", "genre")
+    """Plays and listeners per (day, genre); late reports count on the day they belong to.
+
+    Batches keep their plays per listener, so that one who is in several
+    batches counts once.
+    """
+    genres = materialize(spark, song_genres(catalogue, genre_labels).select("song_id", "genre"))
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        counted = rows.filter(F.col("play_count") >= 0)
-        return (counted.join(genres, "song_id")
-                .groupBy("day", "genre").agg(F.sum("play_count").alias("plays"),
-                                             F.count_distinct("user_id").alias("listeners")))
+    def partial(reports: DataFrame) -> DataFrame:
+        plays = (reports.filter(F.col("play_count") >= 0).groupBy("day", "user_id", "song_id")
+                 .agg(F.sum("play_count").alias("plays")))
+        return plays.join(genres, "song_id").groupBy("day", "genre", "user_id").agg(F.sum("plays").alias("plays"))
 
-    out = _daily_job(spark, folder, work, pattern, per_day, files_per_batch)
-    return out.select("day", "genre", "plays", "listeners")
+    parts = _merged_job(spark, folder, work, pattern, files_per_batch, partial)
+    per_user = parts.groupBy("day", "genre", "user_id").agg(F.sum("plays").alias("plays"))
+    return per_user.groupBy("day", "genre").agg(F.sum("plays").alias("plays"), F.count("*").alias("listeners"))
 
 
 def trending_songs(spark: SparkSession, folder: str, work: str, catalogue: DataFrame,
@@ -119,16 +115,16 @@ def trending_songs(spark: SparkSession, folder: str, work: str, catalogue: DataF
               .groupBy("song_id").agg(F.min(F.struct("track_id", "title")).alias("t"))
               .select("song_id", F.col("t.title").alias("title")))
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        totals = (rows.filter(F.col("play_count") >= 0)
-                  .groupBy("day", "song_id").agg(F.sum("play_count").alias("plays")))
-        ranked = totals.withColumn("rank", F.row_number().over(
-            Window.partitionBy("day").orderBy(F.desc("plays"), F.asc("song_id"))).cast("int"))
-        return (ranked.filter(F.col("rank") <= top).join(titles, "song_id", "left")
-                .select("day", "rank", "song_id", "plays", "title"))
+    def partial(reports: DataFrame) -> DataFrame:
+        return (reports.filter(F.col("play_count") >= 0).groupBy("day", "song_id")
+                .agg(F.sum("play_count").alias("plays")))
 
-    out = _daily_job(spark, folder, work, pattern, per_day, files_per_batch)
-    return out.select("day", "rank", "song_id", "plays", "title")
+    parts = _merged_job(spark, folder, work, pattern, files_per_batch, partial)
+    totals = parts.groupBy("day", "song_id").agg(F.sum("plays").alias("plays"))
+    ranked = totals.withColumn("rank", F.row_number().over(
+        Window.partitionBy("day").orderBy(F.desc("plays"), F.asc("song_id"))).cast("int"))
+    return (ranked.filter(F.col("rank") <= top).join(titles, "song_id", "left")
+            .select("day", "rank", "song_id", "plays", "title"))
 
 
 def late_reports(spark: SparkSession, folder: str, work: str, late_after_hours: int = 24,
@@ -136,28 +132,34 @@ def late_reports(spark: SparkSession, folder: str, work: str, late_after_hours:
     """Reports, late reports, largest delay and late share per day."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("reported_at")
 
-    def per_day(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy("day").agg(
+    def partial(reports: DataFrame) -> DataFrame:
+        return reports.groupBy("day").agg(
             F.count("*").alias("reports"),
             F.count(F.when(delay_us > F.lit(late_after_hours * 3_600_000_000), True)).alias("late"),
-            F.floor(F.max(delay_us) / F.lit(1_000_000)).cast("long").alias("max_delay_s"))
-            .withColumn("late_share", F.col("late") / F.col("reports")))
+            F.max(delay_us).alias("delay"))
 
-    out = _daily_job(spark, folder, work, pattern, per_day, files_per_batch)
-    return out.select("day", "reports", "late", "max_delay_s", "late_share")
+    parts = _merged_job(spark, folder, work, pattern, files_per_batch, partial)
+    return (parts.groupBy("day").agg(F.sum("reports").alias("reports"), F.sum("late").alias("late"),
+                                     F.floor(F.max("delay") / F.lit(1_000_000)).cast("long").alias("max_delay_s"))
+            .withColumn("late_share", F.col("late") / F.col("reports"))
+            .select("day", "reports", "late", "max_delay_s", "late_share"))
 
 
-def active_listeners_approx(spark: SparkSession, folder: str, work: str, rsd: float = 0.01,
+def active_listeners_approx(spark: SparkSession, folder: str, work: str, sketch_size: int = 14,
                             pattern: str = "play_counts.parquet",
                             files_per_batch: int = 1) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per day, exact report count."""
-    def per_day(rows: DataFrame) -> DataFrame:
-        return (rows.filter(F.col("play_count") >= 0).groupBy("day").agg(
-            F.approx_count_distinct("user_id", rsd).alias("listeners_approx"),
-            F.count("*").alias("reports")))
-
-    out = _daily_job(spark, folder, work, pattern, per_day, files_per_batch)
-    return out.select("day", "listeners_approx", "reports")
+    """HyperLogLog estimate of distinct listeners per day, exact report count.
+
+    Each batch keeps one sketch per day with 2**``sketch_size`` registers (14:
+    off by 1% or so); the sketches of a day are merged when read.
+    """
+    def partial(reports: DataFrame) -> DataFrame:
+        return (reports.filter(F.col("play_count") >= 0).groupBy("day")
+                .agg(F.hll_sketch_agg("user_id", sketch_size).alias("listeners"), F.count("*").alias("reports")))
+
+    parts = _merged_job(spark, folder, work, pattern, files_per_batch, partial)
+    return parts.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("listeners_approx"), F.sum("reports").alias("reports"))
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:

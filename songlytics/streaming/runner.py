@@ -46,16 +46,18 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> F.
 
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, target: str,
-                    keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+                    keys: Sequence[str], partition_by: Sequence[str] = (),
+                    compare_by: Sequence[str] | None = None) -> None:
     """Append the batch rows whose ``keys`` are not stored yet.
 
     Keys compare null-safely, so rows with null fields deduplicate too. When
     the table is partitioned, only the partitions present in the batch are
-    read for the comparison.
+    read for the comparison. ``compare_by`` names those of the partition
+    columns that equal rows share, if not all do.
     """
     fresh = batch.dropDuplicates(list(keys))
     if path_exists(spark, target):
-        stored = stored_partitions(spark, batch, target, partition_by).select(*keys)
+        stored = stored_partitions(spark, batch, target, partition_by if compare_by is None else compare_by).select(*keys)
         fresh = fresh.join(stored, null_safe_keys(fresh, stored, keys), "left_anti")
     if partition_by:
         fresh = fresh.hint("rebalance", *partition_by)

@@ -3,6 +3,9 @@
 import csv
 import io
 import os
+import re
+
+import pytest
 
 from songlytics.operators import collaborative
 from songlytics.operators.recommend import top_seeds
@@ -33,6 +36,35 @@ def test_csv_parts_equal_a_plain_reader(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{out}/rejects").count() == bad
 
 
+def plain_records(spark, data_dir, table):
+    """(path, record by column name) of every record of a table of CSV files; None if its cells are too many or few."""
+    for file in read_table(spark, data_dir, table).collect():
+        header, *records = [r for r in csv.reader(io.StringIO(file["content"], newline="")) if r]
+        for r in records:
+            yield file["path"], dict(zip(header, r)) if len(r) == len(header) else None
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sf_dir"])
+def test_label_files_equal_a_plain_reader(spark, request, tmp_path, folder):
+    data_dir, out = request.getfixturevalue(folder), str(tmp_path / "labels")
+    got = sorted((r["path"], r["track_id"], r["kind"], r["label"] or "") for r in ingest.load_label_csv(spark, data_dir, out).collect())
+    records = list(plain_records(spark, data_dir, "label_csv"))
+    good = [(path, r) for path, r in records if r and r["track_id"]]
+    assert got == sorted((path, r["track_id"], kind, r[kind]) for path, r in good for kind in ("genre", "style") if kind in r)
+    assert spark.read.parquet(f"{out}/rejects").count() == len(records) - len(good) > 0
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "sf_dir"])
+def test_history_files_equal_a_plain_reader(spark, request, tmp_path, folder):
+    data_dir, out = request.getfixturevalue(folder), str(tmp_path / "histories")
+    got = sorted((r["path"], r["user_id"], r["song_id"], str(r["play_count"])) for r in ingest.load_play_histories(spark, data_dir, out).collect())
+    records = list(plain_records(spark, data_dir, "history_csv"))
+    good = [(path, r) for path, r in records if r and r["SongId"] and re.fullmatch(r"([+-]?[0-9]+)?", r["PlayCount"])]
+    assert got == sorted((path, os.path.basename(path)[:-4], r["SongId"], str(int(r["PlayCount"]) if r["PlayCount"] else None))
+                         for path, r in good)
+    assert spark.read.parquet(f"{out}/rejects").count() == len(records) - len(good)
+
+
 def test_csv_cells_and_reasons(spark):
     # Made-up parts: quoted cells, another column order, unusable records.
     long = "x," * 50_000

@@ -85,6 +85,32 @@ def test_daily_rollups(spark, sf_dir, report_parts, tmp_path):
     assert_same(late, duck(sf_dir), sql)
 
 
+def test_daily_songs_and_listeners(spark, sf_dir, report_parts, tmp_path):
+    con = duck(sf_dir)
+    got = run(s_reports.trending_songs, spark, report_parts, str(tmp_path / "t"), catalogue=read_table(spark, sf_dir, "tracks"))
+    assert_same(got.drop("title"), con, """
+        WITH p AS (SELECT CAST(reported_at AS DATE) AS day, song_id, CAST(sum(play_count) AS BIGINT) AS plays
+                   FROM (SELECT DISTINCT * FROM play_counts) WHERE play_count >= 0 GROUP BY ALL)
+        SELECT day, CAST(rank AS INTEGER) AS rank, song_id, plays FROM (
+          SELECT *, row_number() OVER (PARTITION BY day ORDER BY plays DESC, song_id) AS rank FROM p) WHERE rank <= 10""")
+    listeners = run(s_reports.active_listeners_approx, spark, report_parts, str(tmp_path / "a"))
+    want = con.execute("""SELECT CAST(reported_at AS DATE), count(DISTINCT user_id), count(*) FROM (SELECT DISTINCT * FROM play_counts)
+                          WHERE play_count >= 0 GROUP BY ALL""").fetchall()
+    found = {r["day"]: r for r in listeners.collect()}
+    assert len(found) == len(want)
+    for day, users, reports in want:
+        assert found[day]["reports"] == reports and abs(found[day]["listeners_approx"] - users) <= 0.03 * users
+
+
+def test_compacted_catalogue_keeps_newer_deliveries(spark, sf_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(s_ingest, "COMPACT_AFTER", 2)
+    n = pq.read_metadata(os.path.join(sf_dir, "track_files.parquet")).num_rows
+    split_table(os.path.join(sf_dir, "track_files.parquet"), str(tmp_path / "in"), 4, order=list(range(n))[::-1])
+    got = run(s_ingest.track_ingest, spark, str(tmp_path / "in"), str(tmp_path / "w"), base=read_table(spark, sf_dir, "tracks"))
+    assert sorted(os.listdir(tmp_path / "w" / "snapshots")) == ["0", "2", "4"]
+    assert_same(got, duck(sf_dir), ingest.CATALOGUE_UPSERT_SQL)
+
+
 def test_restart_neither_loses_nor_repeats(spark, sf_dir, tmp_path):
     src = os.path.join(sf_dir, "play_counts.parquet")
     first = str(tmp_path / "in")
