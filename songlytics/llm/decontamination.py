@@ -7,9 +7,14 @@ a passage of an item. An item of fewer words counts only as a whole. Only runs
 of words that all occur in the benchmark are streamed, since a match cannot
 contain any other word.
 
-The automaton travels with the tasks, so its size is bounded: items are taken
-in blocks of at most ``BLOCK_WORDS`` words, and the documents pass each block
-in turn within the same stage.
+Automata are bounded: items are dealt into blocks of about ``BLOCK_WORDS`` words,
+and tasks build the automaton of each block. The documents pass one block after
+the other, so that neither a task nor Spark's driver holds more than one at a time,
+however large the benchmark is.
+
+Two limits decide what goes. A document goes as a whole if one word in
+``MIN_COVERAGE`` is from the benchmark. From the others, passages of at least
+``WINDOW_WORDS`` words are cut; shorter items, which also occur by chance, stay.
 
 Nulls and repeats: a null text has no words and is never contaminated. Items
 without words are ignored, repeated items count once, and an item without an
@@ -18,15 +23,19 @@ id is named by an empty string.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songlytics.llm import textscan
 from songlytics.llm.tables import corpus_table
+from songlytics.session import materialize
 
 WINDOW_WORDS = 13
 MIN_COVERAGE = 20  # one word in so many
@@ -140,23 +149,27 @@ class ItemAutomaton:
         return spans, found
 
 
-def item_blocks(items: DataFrame, id_col: str, text_col: str,
-                block_words: int = BLOCK_WORDS) -> Iterator[ItemAutomaton]:
-    """Automata over the distinct items, each of at most ``block_words`` words or one item."""
-    block: list[tuple[str, np.ndarray]] = []
-    size = 0
-    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("string"))
-    for name, text in rows.distinct().toLocalIterator():
-        for _, _, texts in textscan.text_chunks(pa.array([text], pa.string())):
-            hashes = word_hashes(texts)[1]
-            if block and size + len(hashes) > block_words:
-                yield ItemAutomaton(block)
-                block, size = [], 0
-            if len(hashes):
-                block.append((name, hashes))
-                size += len(hashes)
-    if block:
-        yield ItemAutomaton(block)
+def item_blocks(spark: SparkSession, items: DataFrame, id_col: str, text_col: str,
+                block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Stored automata over the distinct items with words: ``block`` and ``automaton``, pickled."""
+    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("name"), F.col(text_col).cast("string").alias("body"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop, texts in textscan.text_chunks(batch.column(1)):
+                words, hashes = word_hashes(texts)
+                lists = pa.ListArray.from_arrays(pa.array(words.first.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), lists], ["name", "words"])
+
+    listed = materialize(spark, rows.distinct().mapInArrow(hashed, "name string, words array<bigint>").where("size(words) > 0"))
+    total = listed.agg(F.sum(F.size("words"))).first()[0] or 0
+
+    def build(block: pa.Table) -> pa.Table:
+        sequences = [(name.as_py(), words.values.to_numpy().view(np.uint64)) for name, words in zip(block["name"], block["words"])]
+        return pa.table({"block": block["block"][:1], "automaton": pa.array([pickle.dumps(ItemAutomaton(sequences))], pa.binary())})
+
+    block = F.pmod(F.xxhash64("name", "words"), F.lit(total // block_words + 1))
+    return materialize(spark, listed.withColumn("block", block).groupBy("block").applyInArrow(build, "block bigint, automaton binary"))
 
 
 _FOUND = "struct<n_words: bigint, passages: array<struct<start: bigint, end: bigint>>, items: array<string>>"
@@ -179,12 +192,13 @@ def benchmark_passages(df: DataFrame, items: DataFrame, text_col: str = "text",
     The three columns form one struct, ``found``, so that they clash with no
     column of ``df``.
     """
-    names = df.columns
+    spark, names = df.sparkSession, df.columns
     df = df.withColumn("found", F.lit(None).cast(_FOUND))
     at = names.index(text_col)
 
-    def search(automaton: ItemAutomaton | None):
+    def search(block: Broadcast | None):
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = pickle.loads(block.value) if block else None
             for batch in batches:
                 earlier = batch.column(len(names))
                 for start, stop, texts in textscan.text_chunks(batch.column(at)):
@@ -203,9 +217,15 @@ def benchmark_passages(df: DataFrame, items: DataFrame, text_col: str = "text",
                         [*part.columns[:-1], pa.array(out, earlier.type)], schema=part.schema)
         return scan
 
-    for automaton in list(item_blocks(items, item_id_col, item_text_col)) or [None]:
-        df = df.mapInArrow(search(automaton), df.schema)
-    return df
+    blocks = item_blocks(spark, items, item_id_col, item_text_col)
+    numbers = [r["block"] for r in blocks.select("block").collect()]
+    for i, number in enumerate(numbers, 1):
+        block = spark.sparkContext.broadcast(bytes(blocks.where(F.col("block") == number).first()["automaton"]))
+        df = df.mapInArrow(search(block), df.schema)
+        if i < len(numbers):
+            df = materialize(spark, df)
+            block.destroy()
+    return df if numbers else df.mapInArrow(search(None), df.schema)
 
 
 def _judged(df: DataFrame, found: str = "found") -> DataFrame:
@@ -224,10 +244,32 @@ def contamination_report(df: DataFrame, items: DataFrame, id_col: str = "doc_id"
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), "contaminated", "found.passages")
 
 
-def drop_contaminated(df: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """``df`` without the rows whose text is contaminated, its columns unchanged."""
+def _cut(text: str, passages: list[dict]) -> str:
+    """``text`` without the given word spans; what stands between them stays."""
+    data = text.encode()
+    words = word_hashes(textscan.Texts(np.frombuffer(data, np.uint8), np.array([0, len(data)])))[0]
+    out, at = [], 0
+    for p in passages:
+        out.append(data[at:words.starts[p["start"]]])
+        at = int(words.ends[p["end"] - 1])
+    return b"".join([*out, data[at:]]).decode()
+
+
+def remove_contamination(df: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """``df`` without contaminated rows, and without long benchmark passages in the texts of the others.
+
+    Texts without such passages and all other columns are unchanged.
+    """
     packed = df.select(F.struct(*df.columns).alias("row"), F.col(text_col).cast("string").alias("body"))
-    return _judged(benchmark_passages(packed, items, "body")).where("NOT contaminated").select("row.*")
+    judged = _judged(benchmark_passages(packed, items, "body")).where("NOT contaminated")
+    long = F.filter("found.passages", lambda p: p["end"] - p["start"] >= WINDOW_WORDS)
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, passages: pd.Series) -> pd.Series:
+        return pd.Series([_cut(t, p) if len(p) else t for t, p in zip(texts, passages)], dtype=object)
+
+    clean = without("body", long).cast(df.schema[text_col].dataType)
+    return judged.select(F.col("row").withField(text_col, clean).alias("row")).select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,16 +100,14 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 def personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id and ``spans`` with kind, place, value and score, by kind and start."""
     rows = df.select(F.col(id_col).alias("row_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("body"))
-    found = find_spans(rows, "body", [k.rule for k in KINDS])
+    found = find_spans(rows, "body", [k.rule for k in KINDS], CONTEXT_CHARS)
 
     def scored(span: Column) -> Column:
-        near_from = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substring(F.col("body"), near_from + 1, span["start"] - near_from)
         score = F.lit(0.0)
         for kind in KINDS:
-            bonus = F.when(near.rlike(rf"(?i)\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
+            bonus = F.when(span["before"].rlike(rf"(?i)\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
             score = F.when(span["kind"] == kind.rule.kind, F.lit(kind.confidence) + bonus).otherwise(score)
-        return span.withField("score", F.least(score, F.lit(1.0)))
+        return span.dropFields("before").withField("score", F.least(score, F.lit(1.0)))
 
     spans = F.filter(F.transform("spans", scored), lambda s: s["score"] >= MIN_SCORE)
     return found.select(F.col("row_id").alias(id_col), spans.alias("spans"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from songlytics.llm.spans import SpanRule, count_kind, find_spans, of_kinds, span_list
 from songlytics.llm.tables import corpus_table
-from songlytics.session import new_work_dir, path_exists
+from songlytics.session import materialize, new_work_dir, path_exists
 
 RULE_VERSION = 2
 MASK = "[REMOVED]"
@@ -57,15 +57,16 @@ def scan_secrets(spark: SparkSession, df: DataFrame, ledger: str, text_col: str
     df = df.drop("secret_spans")
     body = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = df.select(F.sha2(body, 256).alias("blob"), body.alias("body"))
-    unseen = texts.dropDuplicates(["blob"])
-    if path_exists(spark, ledger):
+    if path_exists(spark, ledger):  # compare hashes first; only texts that are new are moved
         seen = spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
-        unseen = unseen.join(seen.select("blob"), "blob", "left_anti")
-    scanned = find_spans(unseen, "body", RULES)
+        unseen = materialize(spark, texts.select("blob").distinct().join(seen.select("blob"), "blob", "left_anti"))
+        texts = texts.join(unseen, "blob", "left_semi")
+    scanned = find_spans(texts.dropDuplicates(["blob"]), "body", RULES)
     (scanned.select("blob", F.lit(RULE_VERSION).alias("rule_version"), _by_start(F.col("spans")).alias("secret_spans"))
      .write.mode("append").parquet(ledger))
+    # Two runs at once may both have scanned a blob; either entry will do.
     findings = (spark.read.parquet(ledger).where((F.col("rule_version") == RULE_VERSION) & (F.size("secret_spans") > 0))
-                .select("blob", "secret_spans"))
+                .select("blob", "secret_spans").dropDuplicates(["blob"]))
     joined = df.alias("docs").join(findings.alias("found"), F.sha2(body, 256) == F.col("found.blob"), "left")
     nothing = F.array().cast(findings.schema["secret_spans"].dataType)
     return joined.select("docs.*", F.coalesce("found.secret_spans", nothing).alias("secret_spans"))

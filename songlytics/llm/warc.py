@@ -1,10 +1,12 @@
 """Write web archives and read them back, damaged ones included.
 
-An archive is a series of gzip members, each one WARC record. The reader checks
-every record: the member's checksum, the version line, the declared length and
-the payload digest. Where a check fails it searches on for the next member, or
-the next version line in an archive that is not compressed, takes up reading
-there, and reports the bytes it passed over as a quarantined gap.
+An archive is a series of WARC records, each in a gzip member of its own, several
+to a member, or not compressed at all. The reader checks every record: the
+member's checksum, the version line, the declared length and the payload digest.
+Where a check fails it searches on for the next member or version line, whichever
+comes first, takes up reading there, and reports the bytes it passed over as a
+quarantined gap. Nothing is assumed about an archive as a whole, so damage to one
+line costs one record. A damaged member gives the records before the damage.
 
 A payload that several pages share is stored once, in the record of the page
 with the largest id; the others are ``revisit`` records that refer to it.
@@ -26,7 +28,7 @@ import itertools
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,11 @@ EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 @dataclass
 class Record:
-    """One record, or a quarantined gap if ``problem`` is set."""
+    """One record, or a quarantined gap if ``problem`` is set.
+
+    Records of one gzip member share its place. Those saved from a damaged member
+    have size 0, as its bytes are in the gap that follows.
+    """
 
     start: int
     size: int
@@ -100,63 +106,79 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, data[end + 4:stop], stop + 4
 
 
+def _digest(headers: dict[str, str]) -> str | None:
+    """The declared SHA-1 of the payload in hex; None if there is none or it is of another kind."""
+    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    if re.fullmatch("[A-Za-z2-7]{32}", digest):
+        return base64.b32decode(digest.upper()).hex()
+    return digest.lower() if re.fullmatch("[0-9A-Fa-f]{40}", digest) else None
+
+
 def _checked(start: int, size: int, headers: dict[str, str], block: bytes) -> Record:
-    http, _, payload = block.partition(b"\r\n\r\n")
-    declared = re.search(rb"(?i)content-length: *([0-9]+)", http)
-    if headers.get("warc-type") == "response":
-        digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        if headers.get("warc-payload-digest", digest) != digest:
-            raise ValueError("wrong payload digest")
-        return Record(start, size, None, headers, payload, len(payload))
-    return Record(start, size, None, headers, b"", int(declared[1]) if declared else 0)
-
-
-def _next_record(data: bytes, at: int, packed: bool) -> Record:
-    """The record at ``at``; without headers if it is an empty member."""
-    if not packed:
-        headers, block, end = _parse(data, at)
-        return _checked(at, end - at, headers, block)
+    """The record with its payload: the body of an HTTP message, or the whole block of other records."""
+    http, payload = b"", block
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    if headers.get("warc-type") == "revisit":
+        declared = re.search(rb"(?i)content-length: *([0-9]+)", http)
+        return Record(start, size, None, headers, b"", int(declared[1]) if declared else 0)
+    if _digest(headers) not in (None, hashlib.sha1(payload).hexdigest()):
+        raise ValueError("wrong payload digest")
+    return Record(start, size, None, headers, payload, len(payload))
+
+
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``at``, and what is wrong with it."""
     reader, parts, end = zlib.decompressobj(31), [], at
     try:
         while not reader.eof and end < len(data):
             parts.append(reader.decompress(data[end:end + READ_BYTES]))
             end = min(end + READ_BYTES, len(data))
-    except zlib.error as e:
-        raise ValueError("damaged member") from e
-    if not reader.eof:
-        raise ValueError("cut-off member")
-    end -= len(reader.unused_data)
-    plain = b"".join(parts)
-    if not plain:
-        return Record(at, end - at)
-    headers, block, _ = _parse(plain, 0)
-    return _checked(at, end - at, headers, block)
+    except zlib.error:
+        return b"".join(parts), end, "damaged member"
+    return b"".join(parts), end - len(reader.unused_data), None if reader.eof else "cut-off member"
+
+
+def _records_at(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
+    """What is stored at ``at``, where it ends, and what is wrong with it."""
+    if data.startswith(GZIP_START, at):
+        content, end, problem = _unpacked(data, at)
+        inside = list(salvage(content))
+        if problem or (content and not any(r.headers for r in inside)):
+            saved = [replace(r, start=at, size=0) for r in inside if r.headers]
+            return saved, end, problem or inside[0].problem
+        return [replace(r, start=at, size=end - at) for r in inside], end, None
+    try:
+        headers, block, end = _parse(data, at)
+        return [_checked(at, end - at, headers, block)], end, None
+    except ValueError as e:
+        return [], at, str(e)
 
 
 def salvage(data: bytes) -> Iterator[Record]:
     """Every sound record of an archive in order, and the gaps between them."""
-    packed = not VERSION_LINE.match(data) and GZIP_START in data
-    at, gap, problem = 0, None, ""
+    at, gap, problem = 0, None, None
+    member = version = -1  # the next of each, searched for once
+
     while at < len(data):
-        try:
-            record = _next_record(data, at, packed)
-        except ValueError as e:
-            if gap is None:
-                gap, problem = at, str(e)
-            if packed:
-                at = data.find(GZIP_START, at + 1)
-            else:
-                found = VERSION_LINE.search(data, at + 1)
-                at = found.start() if found else -1
-            if at < 0:
-                break
-            continue
-        if gap is not None:
+        found, end, wrong = _records_at(data, at)
+        if wrong is None and gap is not None:
             yield Record(gap, at - gap, problem)
             gap = None
-        if record.headers:
-            yield record
-        at += record.size
+        yield from found
+        if wrong is None:
+            at = end
+            continue
+        if gap is None:
+            gap, problem = at, wrong
+        if member <= at:
+            member = data.find(GZIP_START, at + 1) % (len(data) + 1)  # -1 becomes the end
+        if version <= at:
+            line = VERSION_LINE.search(data, at + 1)
+            version = line.start() if line else len(data)
+        at = min(member, version)
     if gap is not None:
         yield Record(gap, len(data) - gap, problem)
 
@@ -196,10 +218,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """
     def row(file: str, record: Record) -> tuple:
         h = record.headers or {}
-        digest = h.get("warc-payload-digest", "").removeprefix("sha1:")
         return (file, record.start, record.size, record.problem, h.get("warc-type"), _page(h.get("warc-record-id", "")),
                 _page(h.get("warc-refers-to", "")), h.get("warc-target-uri"), record.payload_bytes,
-                base64.b32decode(digest).hex() if digest else None, record.payload if payloads else None)
+                _digest(h), record.payload if payloads else None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

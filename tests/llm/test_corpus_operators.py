@@ -3,6 +3,7 @@
 All texts, card numbers and credentials here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import random
 import re
@@ -112,10 +113,19 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert [got[i]["n_items"] for i in range(8)] == [1, 1, 0, 0, 0, 0, 1, 1]
     assert [got[i]["contaminated"] for i in range(8)] == [True, True, False, False, False, False, False, True]
     assert got[0]["items_sha256"] == hashlib.sha256(b"a").hexdigest()
-    left = decontamination.drop_contaminated(docs(spark, texts), table)
+    left = decontamination.remove_contamination(docs(spark, texts), table)
     assert sorted(r["doc_id"] for r in left.collect()) == [2, 3, 4, 5, 6]
 
 
+def test_long_passages_are_cut_from_documents_that_stay(spark):
+    item = " ".join(prose(1, 100))
+    texts = [" ".join(prose(2, 1500)) + ", " + item.upper() + "; " + " ".join(prose(3, 900)), "is (two words) " + " ".join(prose(4, 90)), None]
+    items = spark.createDataFrame([("a", item), ("b", "two words")], "item_id string, text string")
+    left = by_id(decontamination.remove_contamination(docs(spark, texts), items))
+    assert left[0]["text"] == " ".join(prose(2, 1500)) + ", ; " + " ".join(prose(3, 900))
+    assert left[1]["text"] == texts[1] and left[2]["text"] is None
+
+
 def test_small_blocks_of_items_find_the_same(spark, monkeypatch):
     table = spark.createDataFrame([(str(i), " ".join(prose(i, 20))) for i in range(6)], "item_id string, text string")
     texts = docs(spark, [" ".join(prose(1, 20) + prose(4, 20)), "nothing here"])
@@ -146,6 +156,17 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found == [[german], [german], [german], [german, british], [], []]
 
 
+def test_a_ledger_written_by_two_runs_repeats_no_row(spark):
+    """The credential is made up for the test."""
+    ledger, table = new_work_dir(spark, "ledger"), docs(spark, ["token = abcdef0123456789", "token = abcdef0123456789", "none", None])
+    first = secrets.scan_secrets(spark, table, ledger).collect()
+    spark.read.parquet(ledger).write.mode("append").parquet(ledger)  # as if another run had scanned the same texts
+    size = spark.read.parquet(ledger).count()
+    again = secrets.scan_secrets(spark, table.union(docs(spark, ["secret: 'abcdefabcdef99'"])), ledger).collect()
+    assert len(first) == 4 and len(again) == 5 and spark.read.parquet(ledger).count() == size + 1
+    assert [len(r["secret_spans"]) for r in sorted(again, key=lambda r: str(r["text"]))] == [0, 0, 1, 2, 2]
+
+
 def test_private_keys_are_masked_with_their_body(spark):
     """The keys are made up for the test."""
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
@@ -235,10 +256,35 @@ def test_archives_round_trip_and_share_payloads(spark):
     assert len(got) == 6 and all(r["problem"] is None for r in got.values())
 
 
+def plain_record(kind, payload, content_type="text/plain", line="WARC/1.1"):
+    return f"{line}\r\nWARC-Type: {kind}\r\nContent-Type: {content_type}\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+
+
+def test_damaged_first_line_costs_one_record():
+    """Payloads that are gzip files do not make the archive a packed one."""
+    records = [plain_record("resource", gzip.compress(f"file {i}".encode() * 30)) for i in range(5)]
+    data = records[0].replace(b"WARC/1.1", b"WXRC/1.1") + b"".join(records[1:])  # deliberately corrupted
+    found = list(warc.salvage(data))
+    assert [gzip.decompress(r.payload) for r in found if not r.problem] == [f"file {i}".encode() * 30 for i in range(1, 5)]
+    assert sum(r.size for r in found) == len(data)
+
+
+def test_members_with_several_records_give_them_all():
+    records = [plain_record("conversion", f"text {i} ".encode() * 9000) for i in range(40)]
+    http = plain_record("response", b"HTTP/1.1 200 OK\r\n\r\nbody", "application/http; msgtype=response")
+    one = gzip.compress(b"".join(records) + http)
+    found = list(warc.salvage(one + one))
+    assert [r.payload for r in found] == 2 * ([f"text {i} ".encode() * 9000 for i in range(40)] + [b"body"])
+    damaged = bytearray(gzip.compress(b"".join(records), 0))
+    damaged[len(damaged) // 2] ^= 0xFF  # deliberately corrupted
+    found = list(warc.salvage(bytes(damaged[:-3000]) + one))
+    saved = [r for r in found if not r.problem]
+    assert len(saved) > 15 + 41 and saved[0].payload == b"text 0 " * 9000
+    assert [r.problem is None for r in found].count(False) >= 1
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_skips_damage_and_reports_gaps(packed):
-    import gzip
-
     parts = []
     for i in range(5):
         payload = f"page {i} ".encode() * 50
@@ -261,7 +307,7 @@ def test_empty_tables_and_clashing_columns(spark):
     wide = docs(spark, [text, text, None]).select("*", *[F.lit("own").alias(n) for n in names])
     items = spark.createDataFrame([("a", "no such words here")], "item_id string, text string")
     stages = [quality.keep_good, lambda d: near_duplicates.keep_one_of_each(spark, d),
-              lambda d: decontamination.drop_contaminated(d, items),
+              lambda d: decontamination.remove_contamination(d, items),
               lambda d: secrets.mask_secrets(spark, d, new_work_dir(spark, "ledger"))]
     for stage, left in zip(stages, [2, 2, 3, 3]):
         got = stage(wide)
