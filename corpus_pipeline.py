@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stems from benchmark items."""
-    return decontamination.drop_contaminated(docs, corpus_table(spark, data_dir, "benchmark"))
+    """Documents of which less than a twentieth stems from benchmark items, without longer passages of them."""
+    return decontamination.remove_contamination(docs, corpus_table(spark, data_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
