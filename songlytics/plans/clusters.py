@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from songlytics.functions.features import SCALED_FEATURES
+from songlytics.operators import catalogue as cat
 from songlytics.operators import clustering as km
 from songlytics.operators import features as feat
 from songlytics.operators.cleaning import counted_reports, labels
 from songlytics.plans._io import out_folder, tables, write_table
 from songlytics.session import materialize
+from songlytics.sources import track_files as tf
 
 CENTRE_NAMES = ["c_duration", "c_loudness", "c_hotness", "c_speed"]
 SWEEP_KS = list(range(2, 21))
@@ -42,6 +44,40 @@ def song_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{path}/assignments")
 
 
+def save_clusters(spark: SparkSession, data_dir: str, path: str, k: int = 7) -> None:
+    """Fit the catalogue's songs and write what placing further songs takes: ``centres`` and ``ranges``."""
+    (tracks,) = tables(spark, data_dir, "tracks")
+    songs = materialize(spark, feat.usable_songs(tracks))
+    write_table(feat.feature_ranges(songs), f"{path}/ranges")
+    ranges = feat.collect_ranges(spark.read.parquet(f"{path}/ranges"))
+    centres = km.fit_centres(feat.scale_songs(songs, ranges), SCALED_FEATURES, k)
+    write_table(km.centres_frame(spark, centres, CENTRE_NAMES), f"{path}/centres")
+
+
+def cluster_new_songs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      model_dir: str | None = None) -> DataFrame:
+    """Delivered songs that the catalogue lacks, each in the nearest of its clusters.
+
+    Centres and ranges are those saved in ``model_dir``; without it, the
+    catalogue is fitted first and they are saved below the output folder. Songs
+    are scaled with the catalogue's ranges and so may lie outside 1 to 5. A
+    song's row does not depend on what else was delivered. Deliveries without a
+    song id are ignored.
+    """
+    tracks, files = tables(spark, data_dir, "tracks", "track_files")
+    path = out_folder(spark, out_dir, "cluster_new_songs")
+    if model_dir is None:
+        model_dir = f"{path}/model"
+        save_clusters(spark, data_dir, model_dir)
+    ranges = feat.collect_ranges(spark.read.parquet(f"{model_dir}/ranges"))
+    centres = [[r[c] for c in CENTRE_NAMES] for r in spark.read.parquet(f"{model_dir}/centres").orderBy("cluster").collect()]
+    newest = cat.newest_per_track(tf.deliveries(files).filter(F.col("song_id").isNotNull()))
+    songs = feat.usable_songs(newest.join(tracks.select("song_id"), "song_id", "left_anti"))
+    placed = km.assign(feat.scale_songs(songs, ranges), SCALED_FEATURES, centres)
+    write_table(placed, f"{path}/assignments")
+    return spark.read.parquet(f"{path}/assignments")
+
+
 def elbow_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
     """Centre, size and squared error of every cluster for k = 2 to 20."""
     songs = song_features(spark, data_dir, keep=())
