@@ -12,10 +12,12 @@ then confirmed on the full shingle sets and joined to components.
 Two texts can be alike and yet both differ from the centre of their star. So
 where a bucket still holds several components, its ``CENTRES`` members of most
 reach are compared with the other components, which joins most of what belongs
-together, and then every member is. In the end no two texts that share a bucket
-are in different components without having been compared. Set sizes and
-parity sketches, which never rule out a pair that is alike, leave few of these
-pairs for the full sets.
+together. What is still apart then goes through an exact prefix-filter join:
+two texts that are alike share one of their rarest shingles, and only texts
+that do are compared. So no link between texts that share a bucket is lost, and
+texts that merely share a template are not compared with each other. Set sizes
+and parity sketches, which never rule out a pair that is alike, leave few of
+these pairs for the full sets.
 
 Texts with equal shingle sets collapse to one class before any bucket is
 formed, so groups of exact copies cost one row however large they are.
@@ -29,6 +31,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +52,7 @@ BINS = BANDS * ROWS
 CENTRES = 16
 SKETCH_WORDS = 16
 MEMBERS_PER_TASK = 1000
+SIZE_STEP = 1.05
 
 _SIGNATURE_SCHEMA = ("row_id {id_type}, n_shingles bigint, set_id binary, text_key bigint, bands array<bigint>, "
                      "sketch array<bigint>")
@@ -201,29 +205,74 @@ def _may_be_alike() -> Column:
     return sizes & ((100 + MIN_SIMILARITY_PERCENT) * differ <= most)
 
 
-def bridging_pairs(spark: SparkSession, members: DataFrame, groups: DataFrame, every_member: bool) -> DataFrame:
-    """Candidate pairs between components that share a bucket, around its first ``CENTRES`` or all members.
-
-    The members of a large bucket are dealt over several tasks, each of which
-    gets all centres.
-    """
+def open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with their ``component`` and the tasks (``parts``) to use."""
     placed = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                           F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
              .where("low <> high").select("bucket", "parts"))
-    still_open = materialize(spark, placed.join(mixed, "bucket"))
-    centres = still_open
-    if not every_member:
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "set_id"))
-        centres = still_open.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
-    centres = centres.select("bucket", F.explode(F.sequence(F.lit(1), "parts")).alias("part"), F.col("set_id").alias("centre"),
-                             F.col("component").alias("around"), F.col("n_shingles").alias("size"), F.col("sketch").alias("drawn"))
+    return placed.join(mixed, "bucket")
+
+
+def centre_pairs(still_open: DataFrame) -> DataFrame:
+    """Candidate pairs between components that share a bucket, around its ``CENTRES`` members of most reach.
+
+    The members of a large bucket are dealt over several tasks, each of which
+    gets all centres.
+    """
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "set_id"))
+    centres = (still_open.withColumn("rank", rank).where(F.col("rank") <= CENTRES)
+               .select("bucket", F.explode(F.sequence(F.lit(1), "parts")).alias("part"), F.col("set_id").alias("centre"),
+                       F.col("component").alias("around"), F.col("n_shingles").alias("size"), F.col("sketch").alias("drawn")))
     dealt = still_open.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts") + 1)
     return (centres.join(dealt, ["bucket", "part"]).where((F.col("component") != F.col("around")) & _may_be_alike())
             .select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct())
 
 
+def _first_shingles(texts: DataFrame, partner_is_longer: bool) -> DataFrame:
+    """The shingles of which a text must share one with any partner alike, by the size bands of both.
+
+    ``ordered`` holds the shingles that a text shares with other components,
+    rarest first. If a partner must share ``need`` of them, one is among all
+    but the last ``need - 1``; a text that has fewer gives no row at all.
+    """
+    band = F.floor(F.log("size") / math.log(SIZE_STEP))
+    gaps = math.ceil(math.log(100 / MIN_SIMILARITY_PERCENT) / math.log(SIZE_STEP))
+    spread = texts.withColumn("band", band).withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(gaps))))
+    if partner_is_longer:
+        short_band, least = F.col("band"), F.greatest("size", F.floor(F.pow(F.lit(SIZE_STEP), F.col("band") + F.col("gap"))))
+    else:
+        short_band = F.col("band") - F.col("gap")
+        least = F.greatest(F.floor(F.col("size") * MIN_SIMILARITY_PERCENT / 100), F.floor(F.pow(F.lit(SIZE_STEP), short_band)))
+    need = F.ceil(MIN_SIMILARITY_PERCENT * (F.col("size") + least) / (100 + MIN_SIMILARITY_PERCENT))
+    first = F.slice("ordered", F.lit(1), F.greatest(F.size("ordered") - need + 1, F.lit(0)).cast("int"))
+    return spread.select("set_id", "component", "size", short_band.alias("short_band"), "gap", F.explode(first).alias("entry"))
+
+
+def rare_shingle_pairs(spark: SparkSession, still_open: DataFrame, sets: DataFrame) -> DataFrame:
+    """Candidate pairs of texts of different components, among them all that are alike.
+
+    Texts meet only through their rarest shared shingles (a prefix filter), so
+    texts around one template, each with enough words of its own, never meet.
+    """
+    about = still_open.select("set_id", "component", F.col("n_shingles").alias("size"), "sketch").dropDuplicates(["set_id"])
+    about = materialize(spark, about)
+    held = about.drop("sketch").join(sets, "set_id").withColumn("shingle", F.explode("shingles")).drop("shingles")
+    between = (held.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low <> high").select("shingle", "texts"))
+    texts = materialize(spark, held.join(between, "shingle").groupBy("set_id", "component", "size")
+                        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("ordered")))
+    short = _first_shingles(texts, True).withColumnsRenamed({"set_id": "a", "component": "around", "size": "least"})
+    long = _first_shingles(texts, False).withColumnRenamed("set_id", "b")
+    met = (short.join(long, ["short_band", "gap", "entry"])
+           .where((F.col("around") != F.col("component")) & (F.struct("least", "a") < F.struct("size", "b")))
+           .select("a", "b").distinct())
+    one = about.select(F.col("set_id").alias("a"), "size", F.col("sketch").alias("drawn"))
+    other = about.select(F.col("set_id").alias("b"), F.col("size").alias("n_shingles"), "sketch")
+    return met.join(one, "a").join(other, "b").where(_may_be_alike()).select("a", "b")
+
+
 def confirmed_pairs(pairs: DataFrame, sets: DataFrame,
                     min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The pairs whose full shingle sets overlap by at least ``min_percent`` of their union."""
@@ -239,8 +288,9 @@ def linked_groups(spark: SparkSession, members: DataFrame, pairs: DataFrame, set
     """Components over the confirmed ``pairs`` and over the links that their stars missed."""
     links = materialize(spark, confirmed_pairs(pairs, sets))
     groups = connected_components(spark, links)
-    for every_member in (False, True):
-        found = materialize(spark, confirmed_pairs(bridging_pairs(spark, members, groups, every_member), sets))
+    for search in (centre_pairs, lambda still_open: rare_shingle_pairs(spark, still_open, sets)):
+        still_open = materialize(spark, open_members(members, groups))
+        found = materialize(spark, confirmed_pairs(search(still_open), sets))
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(spark, links)
@@ -259,7 +309,7 @@ def near_duplicate_components(spark: SparkSession, df: DataFrame, id_col: str =
     members = bucket_members(spark, of_text.select("set_id", "n_shingles", "bands", "sketch").dropDuplicates(["set_id"]))
     pairs = materialize(spark, star_pairs(spark, members))
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = KeyFilter(of_text.select("set_id", "text_key").join(used, "set_id", "left_semi"), "text_key")
+    wanted = KeyFilter(of_text.select("set_id", "text_key").distinct().join(used, "set_id"), "text_key")
     sets = materialize(spark, full_sets(df, wanted, text_col).dropDuplicates(["set_id"]))
     groups = linked_groups(spark, members, pairs, sets)
     smallest = of_text.groupBy("set_id").agg(F.min("row_id").alias("smallest"))

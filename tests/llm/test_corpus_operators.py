@@ -315,3 +315,17 @@ def test_empty_tables_and_clashing_columns(spark):
         assert got.columns == wide.columns and len(rows) == left
         assert all(r[n] == "own" for r in rows for n in names)
         assert stage(wide.where("false")).collect() == []
+
+
+def test_texts_around_one_template_meet_only_where_alike(spark):
+    """Texts share 80% of their shingles with all others, too few to be alike; one has a near copy."""
+    rng = np.random.default_rng(9)
+    template = rng.integers(0, 2**63, 160, np.uint64)
+    sets = [np.unique(np.append(template, rng.integers(0, 2**63, 40, np.uint64))) for _ in range(80)]
+    sets.append(np.unique(np.append(sets[7][:-12], rng.integers(0, 2**63, 8, np.uint64))))
+    rows = [(1, bytes([i]), len(s), 1, near_duplicates.parity_sketch(s).view(np.int64).tolist(), bytes([i]), 1) for i, s in enumerate(sets)]
+    still_open = spark.createDataFrame(rows, "bucket bigint, set_id binary, n_shingles bigint, reach bigint, sketch array<bigint>, "
+                                             "component binary, parts bigint")
+    shingles = spark.createDataFrame([(bytes([i]), s.tolist()) for i, s in enumerate(sets)], "set_id binary, shingles array<bigint>")
+    pairs = {tuple(sorted((r["a"][0], r["b"][0]))) for r in near_duplicates.rare_shingle_pairs(spark, still_open, shingles).collect()}
+    assert (7, 80) in pairs and len(pairs) < 100
