@@ -7,8 +7,13 @@ key for each of its parent hosts that rules can name. Sorted together, rules
 open and close around the url keys, and the innermost open rule is the last
 event before a url.
 
-The urls are dealt into slices by hash, each swept with a copy of the rules, so
-no host can fill a task, however many urls it has.
+Which rule encloses another follows from the keys of the rules alone, so a
+closing rule names the one that holds from there on, and the sweep needs no
+stack of its own.
+
+Urls and rules are cut into ranges of the sorted order, each swept by one task.
+A range starts with the rule left open by those before it, so every rule is
+stored once, and a host with very many urls spreads over many ranges.
 
 Nulls and repeats: a null url, or one without ``://``, has an empty host and
 path and gets the default verdict. Of two rules for the same host and path the
@@ -21,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlytics.llm.tables import corpus_table
+from songlytics.session import materialize
 
 DEFAULT_VERDICT = "allow"
 LAST_CHARACTER = "\U0010FFFF"
@@ -67,26 +73,35 @@ def rule_events(rules: DataFrame) -> DataFrame:
     return opened.union(closed)
 
 
+def innermost_rules(spark: SparkSession, keys: DataFrame, events: DataFrame) -> DataFrame:
+    """``keys`` with ``inside``, the event that last came before each in key order."""
+    line = (keys.withColumn("event", F.lit(None)).unionByName(events, allowMissingColumns=True)
+            .withColumn("is_url", F.col("event").isNull()))
+    ranges = materialize(spark, line.repartitionByRange("key", "is_url", "row_no").withColumn("range_no", F.spark_partition_id()))
+    ends = ranges.groupBy("range_no").agg(F.max(F.when(~F.col("is_url"), F.struct("key", "event"))).alias("end"))
+    before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    left_open = ends.select("range_no", F.last("end", ignorenulls=True).over(before).getField("event").alias("left_open"))
+    sweep = Window.partitionBy("range_no").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranges.withColumn("inside", F.last("event", ignorenulls=True).over(sweep)).where("is_url")
+            .join(materialize(spark, left_open), "range_no")
+            .withColumn("inside", F.coalesce("inside", "left_open")))
+
+
 def judge_urls(spark: SparkSession, df: DataFrame, rules: DataFrame, id_col: str = "page_id",
                url_col: str = "url") -> DataFrame:
     """Per row its id, ``host``, ``path``, the longest ``rule`` that fits, and ``verdict``."""
-    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     url = F.col(url_col).cast("string")
     urls = df.select(F.col(id_col).alias("row_id"), url_host(url).alias("host"), url_path(url).alias("path"),
                      F.monotonically_increasing_id().alias("row_no"))
-    urls = urls.withColumn("slice", F.pmod(F.xxhash64("row_no"), F.lit(slices)))
     keys = (urls.withColumn("parent", F.explode(_parents(F.col("host"), deepest)))
-            .withColumn("key", F.concat("parent", "path")).withColumn("event", F.lit(None)))
-    events = rule_events(rules).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<bigint>")))
-    sweep = Window.partitionBy("slice").orderBy("key", F.col("event").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    swept = (keys.unionByName(events, allowMissingColumns=True)
-             .withColumn("inside", F.last("event", ignorenulls=True).over(sweep)).where("row_no IS NOT NULL"))
+            .withColumn("key", F.concat("parent", "path")).drop("parent"))
+    swept = innermost_rules(spark, keys, rule_events(rules))
     name = F.concat("inside.rule.host", "inside.rule.path")
     longest = F.max(F.when(name.isNotNull(), F.struct(
         F.length(name).alias("size"), F.length("inside.rule.host").alias("host_size"), name.alias("name"),
         F.col("inside.rule.verdict").alias("verdict"))))
-    return (swept.groupBy("slice", "row_no").agg(
+    return (swept.groupBy("row_no").agg(
         F.first("row_id").alias(id_col), F.first("host").alias("host"), F.first("path").alias("path"), longest.alias("best"))
         .select(id_col, "host", "path", F.col("best.name").alias("rule"),
                 F.coalesce("best.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict")))

@@ -329,3 +329,21 @@ def test_texts_around_one_template_meet_only_where_alike(spark):
     shingles = spark.createDataFrame([(bytes([i]), s.tolist()) for i, s in enumerate(sets)], "set_id binary, shingles array<bigint>")
     pairs = {tuple(sorted((r["a"][0], r["b"][0]))) for r in near_duplicates.rare_shingle_pairs(spark, still_open, shingles).collect()}
     assert (7, 80) in pairs and len(pairs) < 100
+
+
+def test_url_rules_equal_brute_force(spark):
+    """Nested rules over many ranges; one host has a third of the urls."""
+    rng = random.Random(14)
+    hosts = ["a.org", "b.a.org", "c.b.a.org", "org", "ba.org", "x.net", "net"]
+    paths = ["/", "/p", "/p/", "/p/q", "/pq", "/z/"]
+    rules = sorted({(rng.choice(hosts), rng.choice(paths)): rng.choice(["allow", "block"]) for _ in range(25)}.items())
+    urls = [f"http://{rng.choice(hosts + ['hot.a.org'] * 4)}{rng.choice(paths + [''])}{rng.choice(['', 'q', '/r', '?p'])}" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    table = url_rules.rule_table(spark, [(h, p, v) for (h, p), v in rules])
+    got = by_id(url_rules.judge_urls(spark, pages, table), "page_id")
+    for i, url in enumerate(urls):
+        host, path = re.fullmatch(r"http://([^/?#]*)([^?#]*).*", url).groups()
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        expected = max(fits)[2:] if fits else (None, "allow")
+        assert (got[i]["rule"], got[i]["verdict"]) == expected, url
+    assert len(got) == 400 and url_rules.judge_urls(spark, pages.where("false"), table).collect() == []
