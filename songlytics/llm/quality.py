@@ -27,6 +27,7 @@ from songlytics.llm.tables import corpus_table
 
 REPEAT_WINDOW = 8
 SAMPLE_ROWS = 400
+SAMPLE_TEXT_BYTES = 100_000
 SYMBOLS = textscan.byte_table(set(b"#*$%&|<>"))
 SHOUTS = textscan.byte_table(set(b"!"))
 
@@ -152,8 +153,13 @@ def passes(measures: Measures, rules: tuple[Rule, ...]) -> np.ndarray:
 
 def cheapest_first(df: DataFrame, text_col: str, rules: tuple[Rule, ...],
                    sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """``rules`` by rejections per second, measured on at most ``sample_rows`` texts."""
-    sample = df.select(F.col(text_col).cast("string")).sample(0.1, seed=1).limit(sample_rows).toArrow().column(0)
+    """``rules`` by rejections per second, measured on at most ``sample_rows`` texts.
+
+    Texts above ``SAMPLE_TEXT_BYTES`` are not measured, so the sample fits in
+    the driver; the rules themselves still judge every text whole.
+    """
+    texts = df.select(F.col(text_col).cast("string").alias("body")).where(F.octet_length("body") <= SAMPLE_TEXT_BYTES)
+    sample = texts.sample(0.1, seed=1).limit(sample_rows).toArrow().column(0)
     chunks = [texts for _, _, texts in textscan.text_chunks(sample)]
     if not chunks:
         return rules
