@@ -82,6 +82,14 @@ def test_csv_cells_and_reasons(spark):
         ["no track_id"] * 2 + ["unreadable number"] * 3 + ["wrong number of cells"])
 
 
+def test_records_do_not_carry_the_other_records_of_their_file(spark):
+    files = spark.createDataFrame([("a", "track_id,year\n" + "T1,1999\n" * 50)], "path string, content string")
+    rows = csv_source.parse_files(files, TRACKS, "track_id")
+    assert rows.count() == 50
+    exploded = re.findall(r"Generate explode\(.*?\), \[(.*?)\]", rows._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub("#[0-9]+", "", columns) for columns in exploded] == ["path, header"]
+
+
 def test_parts_join_by_name_or_position(spark, tmp_path):
     schema = "id int, name string"
     for i in (1, 2):
