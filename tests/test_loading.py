@@ -90,6 +90,15 @@ def test_records_do_not_carry_the_other_records_of_their_file(spark):
     assert [re.sub("#[0-9]+", "", columns) for columns in exploded] == ["path, header"]
 
 
+def test_one_long_history_loads_whole(spark, tmp_path):
+    # A made-up listener with many songs: kept per row, the file's records would take 100 GB.
+    lines = "".join(f"S{i},{i}\n" for i in range(100_000))
+    history = spark.createDataFrame([("h/u1.csv", "SongId,PlayCount\n" + lines)], "path string, content string")
+    history.write.parquet(str(tmp_path / "history_csv.parquet"))
+    got = ingest.load_play_histories(spark, str(tmp_path), str(tmp_path / "out"))
+    assert got.selectExpr("count(*)", "sum(play_count)", "max(user_id)").first() == (100_000, 4_999_950_000, "u1")
+
+
 def test_parts_join_by_name_or_position(spark, tmp_path):
     schema = "id int, name string"
     for i in (1, 2):
