@@ -1,13 +1,14 @@
 """Streaming jobs over play reports.
 
-Reports are landed once, in a table partitioned by the UTC day they arrived.
+Reports are landed once, in one folder per batch, with the UTC day they arrived.
 Exact copies share that day, however late the report itself is, so a batch is
-compared with the newest reports only. Each batch then adds partial results of
-its own reports: sums, sets of listeners or sketches of them. Reading a result
-merges the partial ones. No batch reads a finished day or an earlier result.
+compared only with files that hold its own days; the others are passed over by
+their statistics. Each batch then adds partial results of its own reports: sums,
+sets of listeners or sketches of them. Reading a result merges the partial ones.
+No batch reads an earlier result.
 
-Landed reports carry the number of their batch. A batch that is replayed after a
-stop finds what it had landed before and replaces its own partial results.
+A batch that is replayed after a stop finds what it had landed before and replaces
+its own partial results.
 """
 
 from __future__ import annotations
@@ -29,28 +30,31 @@ REPORT_COLUMNS = ["user_id", "song_id", "play_count", "reported_at", "received_a
 
 
 def report_stream(spark: SparkSession, folder: str, pattern: str = "play_counts.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = 1) -> DataFrame:
     return runner.file_stream(spark, folder, PLAY_COUNTS, pattern, files_per_batch)
 
 
-def _land(spark: SparkSession, batch: DataFrame, landing: str, batch_id: int) -> DataFrame | None:
+def _land(spark: SparkSession, batch: DataFrame, landing: str, batch_id: int) -> DataFrame:
     """Store the new reports of a batch and return them, with the day they were counted."""
-    arrived = batch.withColumn("arrived", utc_day("received_at")).withColumn("batch", F.lit(batch_id))
-    runner.append_new_rows(spark, arrived, landing, REPORT_COLUMNS, ["batch", "arrived"], compare_by=["arrived"])
-    if not path_exists(spark, f"{landing}/batch={batch_id}"):
-        return None
-    return spark.read.parquet(landing).filter(F.col("batch") == batch_id).withColumn("day", utc_day("reported_at"))
-
-
-def _merged_job(spark: SparkSession, folder: str, work: str, pattern: str, files_per_batch: int,
+    own = f"{landing}/batch={batch_id}"
+    fresh = batch.dropDuplicates(REPORT_COLUMNS).withColumn("arrived", utc_day("received_at"))
+    if path_exists(spark, landing):
+        first, last = batch.select(utc_day("received_at").alias("day")).agg(F.min("day"), F.max("day")).first()
+        same_days = F.col("arrived").between(F.lit(first), F.lit(last)) | F.col("arrived").isNull()
+        stored = spark.read.schema(fresh.schema).parquet(landing).filter(same_days).select(*REPORT_COLUMNS)
+        fresh = fresh.join(stored, runner.null_safe_keys(fresh, stored, REPORT_COLUMNS), "left_anti")
+    fresh.write.mode("append").parquet(own)
+    return spark.read.schema(PLAY_COUNTS).parquet(own).withColumn("day", utc_day("reported_at"))
+
+
+def _merged_job(spark: SparkSession, folder: str, work: str, pattern: str, files_per_batch: int | None,
                 partial: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Land reports and keep ``partial(new reports)`` of every batch; returns all partial results."""
     output = f"{work}/partial"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = _land(spark, batch, f"{work}/landing", batch_id)
-        if landed is not None:
-            runner.overwrite_partitions(partial(landed).withColumn("batch", F.lit(batch_id)), output, ["batch"])
+        runner.overwrite_partitions(partial(landed).withColumn("batch", F.lit(batch_id)), output, ["batch"])
 
     runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
                          f"{work}/checkpoint")
@@ -59,7 +63,7 @@ def _merged_job(spark: SparkSession, folder: str, work: str, pattern: str, files
 
 
 def report_dedup(spark: SparkSession, folder: str, work: str,
-                 pattern: str = "play_counts.parquet", files_per_batch: int = 1) -> DataFrame:
+                 pattern: str = "play_counts.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Store every distinct report once, whatever the batch boundaries."""
     landing = f"{work}/landing"
 
@@ -74,7 +78,7 @@ def report_dedup(spark: SparkSession, folder: str, work: str,
 
 
 def user_song_totals(spark: SparkSession, folder: str, work: str,
-                     pattern: str = "play_counts.parquet", files_per_batch: int = 1) -> DataFrame:
+                     pattern: str = "play_counts.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Running totals per (user, song), kept as one set of sums per batch."""
     def partial(reports: DataFrame) -> DataFrame:
         return (reports.filter(F.col("play_count") >= 0).groupBy("user_id", "song_id")
@@ -89,7 +93,7 @@ def user_song_totals(spark: SparkSession, folder: str, work: str,
 
 def genre_plays_daily(spark: SparkSession, folder: str, work: str, catalogue: DataFrame,
                       genre_labels: DataFrame, pattern: str = "play_counts.parquet",
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = 1) -> DataFrame:
     """Plays and listeners per (day, genre); late reports count on the day they belong to.
 
     Batches keep their plays per listener, so that one who is in several
@@ -109,7 +113,7 @@ def genre_plays_daily(spark: SparkSession, folder: str, work: str, catalogue: Da
 
 def trending_songs(spark: SparkSession, folder: str, work: str, catalogue: DataFrame,
                    top: int = 10, pattern: str = "play_counts.parquet",
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = 1) -> DataFrame:
     """The ``top`` most-played songs of each day with titles, kept current."""
     titles = (distinct_tracks(catalogue.select("track_id", "song_id", "title"))
               .groupBy("song_id").agg(F.min(F.struct("track_id", "title")).alias("t"))
@@ -128,7 +132,7 @@ def trending_songs(spark: SparkSession, folder: str, work: str, catalogue: DataF
 
 
 def late_reports(spark: SparkSession, folder: str, work: str, late_after_hours: int = 24,
-                 pattern: str = "play_counts.parquet", files_per_batch: int = 1) -> DataFrame:
+                 pattern: str = "play_counts.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Reports, late reports, largest delay and late share per day."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("reported_at")
 
@@ -147,7 +151,7 @@ def late_reports(spark: SparkSession, folder: str, work: str, late_after_hours:
 
 def active_listeners_approx(spark: SparkSession, folder: str, work: str, sketch_size: int = 14,
                             pattern: str = "play_counts.parquet",
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = 1) -> DataFrame:
     """HyperLogLog estimate of distinct listeners per day, exact report count.
 
     Each batch keeps one sketch per day with 2**``sketch_size`` registers (14:
@@ -182,7 +186,7 @@ def stream_genre_plays_daily(spark: SparkSession, data_dir: str,
     """Daily plays and listeners per genre from the report stream."""
     tracks, labels = tables(spark, data_dir, "tracks", "genre_labels")
     return genre_plays_daily(spark, data_dir, _work(spark, "stream_genre_plays_daily", work_dir),
-                             tracks, labels)
+                             tracks, labels, files_per_batch=None)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str,

@@ -12,19 +12,25 @@ from pyspark.sql import types as T
 from songlytics.session import is_folder, path_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
+#: Most bytes of files that one batch takes if their number is not fixed.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                pattern: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``pattern``.
 
     If ``pattern`` names a folder of part files, its files are the stream.
+    With ``files_per_batch`` None, a batch takes as many files as fit into
+    ``BATCH_BYTES``: a backlog of small files then costs by its size, not by
+    the number of files.
     """
     if "*" not in pattern and is_folder(spark, f"{folder}/{pattern}"):
         folder, pattern = f"{folder}/{pattern}", "*.parquet"
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*limit)
             .parquet(folder))
 
 

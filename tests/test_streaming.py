@@ -177,6 +177,18 @@ def test_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path):
     assert seen.count() == table.distinct().count()
 
 
+@pytest.mark.parametrize("job", ["stream_genre_plays_daily"])
+def test_backlog_of_small_report_files_is_one_batch(spark, small_dir, tmp_path, job):
+    for name in ("tracks", "genre_labels"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    read_table(spark, small_dir, "play_counts").repartition(6).write.parquet(str(tmp_path / "play_counts.parquet"))
+    got = getattr(s_reports, job)(spark, str(tmp_path), str(tmp_path / "work"))
+    assert got.count() > 0
+    assert os.listdir(tmp_path / "work" / "checkpoint" / "commits").count("0") == 1
+    assert not os.path.exists(tmp_path / "work" / "checkpoint" / "commits" / "1")
+    assert not [f for f in os.listdir(tmp_path / "work" / "landing" / "batch=0") if "=" in f]
+
+
 def test_later_batches_read_only_the_days_they_touch(spark, tmp_path):
     target = str(tmp_path / "landed")
     rows = spark.createDataFrame([(d, i) for d in range(5) for i in range(3)], "day int, id int")
