@@ -206,4 +206,5 @@ def stream_active_listeners_approx(spark: SparkSession, data_dir: str,
                                    work_dir: str | None = None) -> DataFrame:
     """Approximate distinct active listeners per day."""
     return active_listeners_approx(spark, data_dir,
-                                   _work(spark, "stream_active_listeners_approx", work_dir))
+                                   _work(spark, "stream_active_listeners_approx", work_dir),
+                                   files_per_batch=None)
