@@ -178,7 +178,7 @@ def stream_report_dedup(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_user_song_totals(spark: SparkSession, data_dir: str,
                             work_dir: str | None = None) -> DataFrame:
     """Per listener and song: plays, reports and last report, upserted per batch."""
-    return user_song_totals(spark, data_dir, _work(spark, "stream_user_song_totals", work_dir))
+    return user_song_totals(spark, data_dir, _work(spark, "stream_user_song_totals", work_dir), files_per_batch=None)
 
 
 def stream_genre_plays_daily(spark: SparkSession, data_dir: str,
