@@ -193,7 +193,8 @@ def stream_trending_songs(spark: SparkSession, data_dir: str,
                           work_dir: str | None = None) -> DataFrame:
     """The ten most-played songs of each day, kept current."""
     (tracks,) = tables(spark, data_dir, "tracks")
-    return trending_songs(spark, data_dir, _work(spark, "stream_trending_songs", work_dir), tracks)
+    return trending_songs(spark, data_dir, _work(spark, "stream_trending_songs", work_dir), tracks,
+                          files_per_batch=None)
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str,
