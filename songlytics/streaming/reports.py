@@ -172,7 +172,7 @@ def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
 
 def stream_report_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct play reports after streaming the whole report table."""
-    return report_dedup(spark, data_dir, _work(spark, "stream_report_dedup", work_dir))
+    return report_dedup(spark, data_dir, _work(spark, "stream_report_dedup", work_dir), files_per_batch=None)
 
 
 def stream_user_song_totals(spark: SparkSession, data_dir: str,
