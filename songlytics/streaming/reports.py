@@ -200,7 +200,7 @@ def stream_trending_songs(spark: SparkSession, data_dir: str,
 def stream_late_reports(spark: SparkSession, data_dir: str,
                         work_dir: str | None = None) -> DataFrame:
     """Per day: how many reports arrived more than a day after they were counted."""
-    return late_reports(spark, data_dir, _work(spark, "stream_late_reports", work_dir))
+    return late_reports(spark, data_dir, _work(spark, "stream_late_reports", work_dir), files_per_batch=None)
 
 
 def stream_active_listeners_approx(spark: SparkSession, data_dir: str,

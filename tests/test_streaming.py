@@ -177,7 +177,8 @@ def test_table_of_part_files_streams_like_one_file(spark, small_dir, tmp_path):
     assert seen.count() == table.distinct().count()
 
 
-@pytest.mark.parametrize("job", ["stream_genre_plays_daily", "stream_active_listeners_approx", "stream_user_song_totals", "stream_trending_songs", "stream_report_dedup"])
+@pytest.mark.parametrize("job", ["stream_genre_plays_daily", "stream_active_listeners_approx", "stream_user_song_totals",
+                                 "stream_trending_songs", "stream_report_dedup", "stream_late_reports"])
 def test_backlog_of_small_report_files_is_one_batch(spark, small_dir, tmp_path, job):
     for name in ("tracks", "genre_labels"):
         os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
