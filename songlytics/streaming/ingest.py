@@ -19,6 +19,8 @@ PARSED_SCHEMA = ("kind string, file_name string, line_no bigint, track_id string
                  "count int, line string, reason string, batch int")
 #: Files of a lyric delivery share this many folders, however many there are.
 FILE_BUCKETS = 64
+#: Lines that one task decodes, each into a row per word.
+LINES_PER_TASK = 5_000
 #: Batches of deliveries after which the catalogue is written anew.
 COMPACT_AFTER = 50
 
@@ -45,7 +47,7 @@ def current_catalogue(spark: SparkSession, work: str) -> DataFrame:
 
 
 def track_ingest(spark: SparkSession, folder: str, work: str, base: DataFrame,
-                 pattern: str = "track_files.parquet", files_per_batch: int = 1) -> DataFrame:
+                 pattern: str = "track_files.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Merge delivered files into a catalogue that starts as ``base``.
 
     A batch only writes its own deliveries. They are merged with the last
@@ -71,7 +73,7 @@ def track_ingest(spark: SparkSession, folder: str, work: str, base: DataFrame,
 
 
 def lyric_ingest(spark: SparkSession, folder: str, work: str,
-                 pattern: str = "lyric_lines.parquet", files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                 pattern: str = "lyric_lines.parquet", files_per_batch: int | None = 1) -> tuple[DataFrame, DataFrame]:
     """Decode lyric lines as they arrive; returns (bags, rejects).
 
     Lines are logged once per (file_name, line_no), in buckets of files.
@@ -96,12 +98,13 @@ def lyric_ingest(spark: SparkSession, folder: str, work: str,
         first_now = known.groupBy("file_name").agg(F.min("batch").alias("since")).filter(F.col("since") == batch_id)
         ready = own.filter(~F.col("line").startswith("%")).unionByName(earlier.join(first_now.select("file_name"), "file_name", "left_semi"))
         ready = materialize(spark, ready.select("file_name", "line_no", "line"))
+        ready = ready.repartition(1 + ready.count() // LINES_PER_TASK, "file_name", "line_no")
         needed = known.select("file_name", "line_no", "line").join(ready.select("file_name").distinct(), "file_name", "left_semi")
         checked = lyr.check_lines(ready.unionByName(needed))
         bags = lyr.decode(lyr.valid_lines(checked), checked.vocabulary).withColumn("kind", F.lit("bag"))
         bad = lyr.rejects(checked).filter(F.col("reason") != "no vocabulary").withColumn("kind", F.lit("reject"))
         out = bags.select("kind", *BAG_COLUMNS).unionByName(bad, allowMissingColumns=True)
-        runner.overwrite_partitions(out.withColumn("batch", F.lit(batch_id)), parsed, ["batch"])
+        runner.overwrite_partitions(out.withColumn("batch", F.lit(batch_id)), parsed, ["batch"], gather=False)
 
     stream = runner.file_stream(spark, folder, LYRIC_LINES, pattern, files_per_batch)
     runner.run_available(stream, handle, f"{work}/checkpoint")
@@ -120,12 +123,12 @@ def stream_track_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     """The catalogue after streaming every delivered track file into it."""
     (tracks,) = tables(spark, data_dir, "tracks")
     work = work_dir.rstrip("/") if work_dir else new_work_dir(spark, "stream_track_ingest")
-    merged = track_ingest(spark, data_dir, work, tracks)
+    merged = track_ingest(spark, data_dir, work, tracks, files_per_batch=None)
     return merged.select("track_id", "song_id", "title", "duration", "loudness", "year")
 
 
 def stream_lyric_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decoded lyric bags after streaming every lyric line."""
     work = work_dir.rstrip("/") if work_dir else new_work_dir(spark, "stream_lyric_ingest")
-    bags, _ = lyric_ingest(spark, data_dir, work)
+    bags, _ = lyric_ingest(spark, data_dir, work, files_per_batch=None)
     return bags

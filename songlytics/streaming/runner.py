@@ -84,13 +84,16 @@ def stored_partitions(spark: SparkSession, batch: DataFrame, target: str,
     return stored
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str], gather: bool = True) -> None:
     """Replace exactly the partitions present in ``df``; the others stay.
 
     The rebalance hint gathers each partition's rows into few files while
     letting AQE split a partition that holds a large share of the batch.
+    Without ``gather``, tasks write their rows as they are, which saves the
+    shuffle where all rows belong to one partition.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = df.hint("rebalance", *partition_by) if gather else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(target))
 
 

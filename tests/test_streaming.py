@@ -190,6 +190,14 @@ def test_backlog_of_small_report_files_is_one_batch(spark, small_dir, tmp_path,
     assert not [f for f in os.listdir(tmp_path / "work" / "landing" / "batch=0") if "=" in f]
 
 
+def test_backlog_of_small_lyric_files_is_one_batch(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, "lyric_lines")
+    lines.repartition(6).write.parquet(str(tmp_path / "lyric_lines.parquet"))
+    got = s_ingest.stream_lyric_ingest(spark, str(tmp_path), str(tmp_path / "work"))
+    assert_same(got, duck(small_dir), lyrics.PARSE_LYRICS_SQL)
+    assert not os.path.exists(tmp_path / "work" / "checkpoint" / "commits" / "1")
+
+
 def test_later_batches_read_only_the_days_they_touch(spark, tmp_path):
     target = str(tmp_path / "landed")
     rows = spark.createDataFrame([(d, i) for d in range(5) for i in range(3)], "day int, id int")
