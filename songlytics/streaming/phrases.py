@@ -13,7 +13,7 @@ from songlytics.streaming import runner
 
 
 def phrase_genre_stream(spark: SparkSession, folder: str, work: str, model_dir: str,
-                        pattern: str = "phrases.parquet", files_per_batch: int = 1) -> DataFrame:
+                        pattern: str = "phrases.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Classify phrases as they arrive with the model saved in ``model_dir``.
 
     The model tables are loaded once before the stream starts; each phrase is
@@ -37,4 +37,4 @@ def stream_phrase_genre(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_dir.rstrip("/") if work_dir else new_work_dir(spark, "stream_phrase_genre")
     model = jobs.fit_all_labelled(spark, data_dir)
     jobs.save_model(spark, model, f"{work}/model")
-    return phrase_genre_stream(spark, data_dir, work, f"{work}/model")
+    return phrase_genre_stream(spark, data_dir, work, f"{work}/model", files_per_batch=None)

@@ -198,6 +198,16 @@ def test_backlog_of_small_lyric_files_is_one_batch(spark, small_dir, tmp_path):
     assert not os.path.exists(tmp_path / "work" / "checkpoint" / "commits" / "1")
 
 
+def test_backlog_of_small_phrase_files_is_one_batch(spark, small_dir, tmp_path):
+    for name in ("lyric_lines", "genre_labels"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    phrases = read_table(spark, small_dir, "phrases")
+    phrases.repartition(4).write.parquet(str(tmp_path / "phrases.parquet"))
+    got = s_phrases.stream_phrase_genre(spark, str(tmp_path), str(tmp_path / "work"))
+    assert got.count() == phrases.count()
+    assert not os.path.exists(tmp_path / "work" / "checkpoint" / "commits" / "1")
+
+
 def test_later_batches_read_only_the_days_they_touch(spark, tmp_path):
     target = str(tmp_path / "landed")
     rows = spark.createDataFrame([(d, i) for d in range(5) for i in range(3)], "day int, id int")
