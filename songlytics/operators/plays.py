@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from songlytics.operators.cleaning import (counted_reports, distinct_tracks,
                                            labels)
+from songlytics.session import materialize
 
 
 def user_song_plays(plays: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -98,21 +99,27 @@ def top_songs_by_genre(plays: DataFrame, tracks: DataFrame,
 def unknown_song_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Reports of songs carried by no catalogue row, summarised per song.
 
-    Reports are summed per (listener, song) and then, partially, per song, so
-    the reports of one song are never gathered in one task.
+    The unknown songs are found first, from song ids alone. As they are few as a rule,
+    reports are reduced to theirs before any is shuffled, even if the
+    catalogue is large. Reports are then summed per (listener, song) and, partially,
+    per song, so the reports of one song are never gathered in one task.
     """
-    per_pair = counted_reports(plays).groupBy("user_id", "song_id").agg(
+    usable = plays.filter(F.col("play_count") >= 0)
+    unknown = materialize(plays.sparkSession, usable.select("song_id").distinct().join(
+        tracks.select("song_id").distinct(), "song_id", "left_anti"))
+    reports = (usable.join(unknown, usable["song_id"].eqNullSafe(unknown["song_id"]), "left_semi")
+               .repartition("user_id", "song_id").distinct())
+    per_pair = reports.groupBy("user_id", "song_id").agg(
         F.count("*").alias("reports"),
         F.sum("play_count").alias("plays"),
         F.min("reported_at").alias("first_reported"),
         F.max("reported_at").alias("last_reported"))
-    per_song = per_pair.groupBy("song_id").agg(
+    return per_pair.groupBy("song_id").agg(
         F.sum("reports").alias("reports"),
         F.sum("plays").alias("plays"),
         F.count("user_id").alias("listeners"),
         F.min("first_reported").alias("first_reported"),
         F.max("last_reported").alias("last_reported"))
-    return per_song.join(tracks.select("song_id").distinct(), "song_id", "left_anti")
 
 
 def user_taste_profile(genre_play_totals: DataFrame) -> DataFrame:
