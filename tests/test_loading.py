@@ -90,6 +90,19 @@ def test_records_do_not_carry_the_other_records_of_their_file(spark):
     assert [re.sub("#[0-9]+", "", columns) for columns in exploded] == ["path, header"]
 
 
+def test_a_long_file_is_read_by_many_tasks(spark):
+    # Made-up records, after more blank lines than one part of the file holds.
+    content = "\r\n" * 1500 + "track_id,title\r\n" + "".join(f'T{i},"a\n{i}"\r\n' for i in range(20_000))
+    files = spark.createDataFrame([("a", content)], "path string, content string").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = csv_source.parse_files(files, TRACKS, "track_id").selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r["track_id"], r["title"]) for r in rows) == sorted((f"T{i}", f"a\n{i}") for i in range(20_000))
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_one_long_history_loads_whole(spark, tmp_path):
     # A made-up listener with many songs: kept per row, the file's records would take 100 GB.
     lines = "".join(f"S{i},{i}\n" for i in range(100_000))
