@@ -1,20 +1,31 @@
 """Recommendations learned from play counts alone, by matrix factorisation.
 
 Spark's alternating least squares fits one vector per listener and per song
-to the history, with plays as strength of interest. A listener's best songs
-include known ones, so each is asked for as many songs as wanted plus known:
-listeners are grouped by the size of their history, doubling from group to
-group, and only those with long histories pay for long lists.
+to the history, with plays as strength of interest. A score is the product of
+two vectors, so it cannot exceed the product of their lengths. Songs are cut
+into blocks by falling length: every listener meets the block of the longest
+vectors first and then only those blocks that can still beat the songs found
+there. No song is left out that could enter a listener's list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songlytics.session import checkpoint_root, materialize
 
+#: Songs in a block (at most) and listeners that meet it together.
+BLOCK_SONGS = 16_384
+PACK_USERS = 1024
+#: Copies of each block, so that many tasks share its visitors.
+SLICES = 16
+
 
 def dense_numbers(spark: SparkSession, df: DataFrame, col: str, name: str) -> DataFrame:
     """(``col``, ``name``): the distinct values of ``col`` numbered from 0 without gaps.
@@ -38,20 +49,75 @@ def fit(spark: SparkSession, history: DataFrame, rank: int = 16, seed: int = 42)
     return als.fit(history.select("user", "song", F.log1p("plays").cast("float").alias("strength")))
 
 
-def unplayed(spark: SparkSession, model: ALSModel, history: DataFrame, n: int = 15) -> DataFrame:
+def _best_of_block(n: int):
+    """A task that finds the ``n`` best unplayed songs of a block for each of its visitors."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for visitors, songs in zip(batch.column("visitors"), batch.column("songs")):
+                user, at, reach, known = visitors.values.flatten()
+                song, places = songs.values.flatten()
+                song, user, reach = song.to_numpy(), user.to_numpy(), reach.to_numpy()
+                order = np.argsort(song)
+                song, places = song[order], places.flatten().to_numpy().reshape(len(song), -1)[order].T
+                at = at.flatten().to_numpy().reshape(len(user), -1)
+                played = known.flatten().to_numpy()
+                player = np.repeat(np.arange(len(user)), known.value_lengths().to_numpy())
+                for start in range(0, len(user), 128):
+                    scores = at[start:start + 128] @ places
+                    mine = (player >= start) & (player < start + 128)
+                    scores[player[mine] - start, np.searchsorted(song, played[mine])] = -np.inf
+                    least = reach[start:start + 128]
+                    if len(song) > n and np.isneginf(least).any():
+                        least = np.maximum(least, np.partition(scores, len(song) - n, axis=1)[:, len(song) - n])
+                    row, place = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+                    score = scores[row, place]
+                    order = np.lexsort((place, -score, row))
+                    row, place, score = row[order], place[order], score[order]
+                    best = np.arange(len(row)) - np.searchsorted(row, row) < n
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(user[start + row[best]]), pa.array(song[place[best]]), pa.array(score[best].astype(np.float64))],
+                        ["user", "song", "score"])
+    return search
+
+
+def unplayed(spark: SparkSession, model: ALSModel, history: DataFrame, n: int = 15,
+             block_songs: int = BLOCK_SONGS) -> DataFrame:
     """(user, song, score): at least the ``n`` best songs that each listener has not played."""
-    sizes = materialize(spark, history.groupBy("user").agg(
-        F.ceil(F.log2(F.count("*"))).cast("int").alias("doublings")))
-    found = None
-    for (doublings,) in sizes.select("doublings").distinct().orderBy("doublings").collect():
-        users = sizes.filter(F.col("doublings") == doublings).select("user")
-        lists = model.recommendForUserSubset(users, n + 2 ** doublings)
-        rows = (lists.select("user", F.explode("recommendations").alias("r"))
-                .select("user", "r.song", F.col("r.rating").cast("double").alias("score")))
-        found = rows if found is None else found.unionByName(rows)
-    if found is None:
-        return spark.createDataFrame([], "user int, song int, score double")
-    return found.join(history, ["user", "song"], "left_anti")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    factors = model.itemFactors.select(F.col("id").alias("song"), "features", length.alias("length"))
+    ranges = -(-factors.count() // (8 * block_songs)) or 1
+    # Numbers are consecutive within a range, so each run of block_songs numbers is a block.
+    songs = materialize(spark, factors.repartitionByRange(ranges, F.desc("length"), "song")
+                        .sortWithinPartitions(F.desc("length"), "song").withColumn("n", F.monotonically_increasing_id())
+                        .select("song", "features", "length", F.shiftright("n", 33).alias("part"),
+                                F.floor(F.col("n").bitwiseAND((1 << 33) - 1) / block_songs).alias("place"))
+                        .withColumn("block", F.shiftleft("part", 33) + F.col("place")).drop("part", "place"))
+    blocks = materialize(spark, songs.groupBy("block").agg(
+        F.max("length").alias("most"), F.collect_list(F.struct("song", "features")).alias("songs")))
+    played = materialize(spark, history.join(songs.select("song", "block"), "song")
+                         .groupBy("user", "block").agg(F.collect_list("song").alias("known")))
+    users = model.userFactors.select(F.col("id").alias("user"), "features", length.alias("length"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def visit(visits: DataFrame) -> DataFrame:
+        """Hits of the visits (user, features, reach, block)."""
+        visitor = F.struct("user", "features", "reach", F.coalesce("known", F.array().cast("array<int>")).alias("known"))
+        pack = F.floor(F.col("user") / PACK_USERS)
+        packs = (visits.join(played, ["user", "block"], "left").groupBy("block", pack.alias("pack"))
+                 .agg(F.collect_list(visitor).alias("visitors")).withColumn("slice", F.pmod("pack", F.lit(SLICES))))
+        copies = blocks.select("block", "songs", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SLICES - 1).cast("bigint"))).alias("slice"))
+        return (packs.repartition(tasks, "block", "slice").join(copies, ["block", "slice"]).select("visitors", "songs")
+                .mapInArrow(_best_of_block(n), "user int, song int, score double"))
+
+    first = materialize(spark, visit(users.withColumn("block", F.lit(0).cast("bigint"))
+                                     .withColumn("reach", F.lit(float("-inf")).cast("float"))))
+    reached = first.groupBy("user").agg(F.when(F.count("*") >= n, F.min("score")).alias("reach"))
+    # A little more than the product of the lengths, as sums are rounded.
+    further = (users.join(reached, "user", "left").withColumn("reach", F.coalesce("reach", F.lit(float("-inf"))).cast("float"))
+               .join(F.broadcast(blocks.select("block", "most").filter("block > 0")),
+                     F.col("length") * F.col("most") * (1 + 1e-5) + 1e-9 >= F.col("reach"))
+               .select("user", "features", "reach", "block"))
+    return first.union(visit(further))
 
 
 def recommend(spark: SparkSession, history: DataFrame, n: int = 15) -> tuple[DataFrame, ALSModel | None]:

@@ -5,6 +5,7 @@ import io
 import os
 import re
 
+import numpy as np
 import pytest
 
 from songlytics.operators import collaborative
@@ -161,3 +162,19 @@ def test_similar_listeners_recommend_songs_of_their_own_group(spark):
     for r in sorted(got, key=lambda r: r["rank"]):
         assert scores.get(r["user_id"], 99) >= r["score"]
         scores[r["user_id"]] = r["score"]
+
+
+def test_songs_of_every_block_can_be_recommended(spark):
+    # Made-up plays; blocks of 8 songs, so that most lists draw on several of them.
+    rows = [(u, s, 1 + (u * s) % 5) for u in range(60) for s in range(90) if (u * 31 + s * 17 + u * s) % 7 < 2]
+    history = spark.createDataFrame(rows, "user int, song int, plays long")
+    model = collaborative.fit(spark, history)
+    users, songs = ({r["id"]: np.array(r["features"]) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    found = {}
+    for r in collaborative.unplayed(spark, model, history, 15, block_songs=8).collect():
+        found.setdefault(r["user"], {})[r["song"]] = r["score"]
+    played = {(u, s) for u, s, _ in rows}
+    for u, at in users.items():
+        want = sorted((float(at @ v) for s, v in songs.items() if (u, s) not in played), reverse=True)[:15]
+        assert sorted(found[u].values(), reverse=True)[:15] == pytest.approx(want, abs=1e-5)
+        assert not any((u, s) in played for s in found[u])
