@@ -1,7 +1,7 @@
 """Vectorised word scanning over Arrow string columns.
 
-Tasks receive Arrow batches; these helpers look at the UTF-8 bytes of a few
-megabytes of text at a time with numpy, so memory follows the chunk size and
+Tasks receive Arrow batches; these helpers look at the UTF-8 bytes of about half a
+megabyte of text at a time with numpy, so memory follows the chunk size and
 the longest single text, not the batch.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.ones(1, np.uint64)
