@@ -1,5 +1,7 @@
 """Small hand-built inputs for bag-text parsing and lyric-line decoding."""
 
+from pyspark.sql import functions as F
+
 from songlytics.operators import words
 from songlytics.sources import lyrics as src
 
@@ -81,3 +83,12 @@ def test_long_bags_and_lines(spark):
     lines = spark.createDataFrame([("f", 1, words_line), ("f", 2, f"TRA,1,{pairs}")],
                                   "file_name string, line_no long, line string")
     assert src.parse_lyrics(lines).count() == 20_000
+
+
+def test_bags_of_many_lines_are_decoded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(src, "LINES_PER_TASK", 10)
+    rows = [("f", 1, "%one,two")] + [("f", n, f"TR{n % 100},{n},1:{n},2:1") for n in range(2, 202)]
+    bags = src.track_bags(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert bags.select(F.spark_partition_id()).distinct().count() > 10
+    assert {(r["track_id"], r["word"], r["count"]) for r in bags.collect()} == {
+        (f"TR{n % 100}", word, count) for n in range(2, 102) for word, count in (("one", n), ("two", 1))}
