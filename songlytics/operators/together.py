@@ -96,9 +96,12 @@ def played_together(spark: SparkSession, plays: DataFrame, top: int = 5, light_s
     listeners of either). ``light_songs`` must be greater than ``top``.
     """
     listens = materialize(spark, plays.filter(F.col("play_count") > 0).select("user_id", "song_id").distinct())
-    sizes = materialize(spark, listens.groupBy("song_id").agg(F.count("*").alias("size")))
-    songs = materialize(spark, listens.groupBy("user_id").agg(F.count("*").alias("songs")))
-    listens = materialize(spark, listens.join(sizes, "song_id").join(songs, "user_id"))
+    # Pairs hold numbers in the order of the song ids, which take a fraction of the room.
+    number = F.monotonically_increasing_id()
+    sizes = materialize(spark, listens.groupBy("song_id").agg(F.count("*").alias("size")).orderBy("song_id").withColumn("song", number))
+    songs = materialize(spark, listens.groupBy("user_id").agg(F.count("*").alias("songs")).withColumn("user", number))
+    listens = materialize(spark, listens.join(sizes, "song_id").join(songs, "user_id")
+                          .select(F.col("user").alias("user_id"), F.col("song").alias("song_id"), "size", "songs"))
     heavy = listens.filter(F.col("songs") > light_songs).select("user_id", "song_id", "size")
     pairs = _pairs_of_light(listens.filter(F.col("songs") <= light_songs))
     has_heavy = not songs.filter(F.col("songs") > light_songs).isEmpty()
@@ -120,4 +123,7 @@ def played_together(spark: SparkSession, plays: DataFrame, top: int = 5, light_s
         either = found.select("song_id", "other_id", "size", "other_size", "shared").union(more)
         counted = either.groupBy("song_id", "other_id", "size", "other_size").agg(F.max("shared").alias("shared"))
         found = _best(counted.withColumn("similarity", _similarity()), top)
+    names = sizes.select(F.col("song_id").alias("name"), "song")
+    found = found.withColumnsRenamed({"song_id": "song", "other_id": "other"}).join(names.withColumnRenamed("name", "song_id"), "song")
+    found = found.join(names.select(F.col("name").alias("other_id"), F.col("song").alias("other")), "other")
     return found.select("song_id", F.col("rank").cast("int").alias("rank"), "other_id", "shared", "similarity")

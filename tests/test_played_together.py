@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from songlytics.operators import together
 from songlytics.operators.together import played_together
 from songlytics.plans import plays
 from tests.oracle import assert_same, duck
@@ -45,3 +46,13 @@ def test_a_listener_of_fifty_thousand_songs(spark):
           for s in ("s00000", "s40000")}
     assert of["s00000"] == [(f"s0000{i}", 1, 1.0) for i in range(1, 6)]
     assert of["s40000"] == [("s00009", 2, 1.0)] + [(f"s0000{i}", 1, 0.5) for i in range(4)]
+
+
+def test_pairs_hold_numbers_and_not_song_ids(spark, monkeypatch):
+    """Made-up listeners; text ids would make up most of what is shuffled."""
+    kinds, pairs = [], together._pairs_of_light
+    monkeypatch.setattr(together, "_pairs_of_light", lambda listens: kinds.append(dict(listens.dtypes)) or pairs(listens))
+    listens = [("u", "b", 1), ("u", "a", 1), ("v", "b", 1), ("v", "c", 1)]
+    got = played_together(spark, spark.createDataFrame(listens, REPORTS)).filter("song_id = 'b'").orderBy("rank").collect()
+    assert [(r["other_id"], r["shared"], r["similarity"]) for r in got] == [("a", 1, 0.5), ("c", 1, 0.5)]
+    assert kinds[0]["user_id"] == kinds[0]["song_id"] == "bigint"
