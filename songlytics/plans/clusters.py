@@ -17,6 +17,8 @@ from songlytics.sources import track_files as tf
 
 CENTRE_NAMES = ["c_duration", "c_loudness", "c_hotness", "c_speed"]
 SWEEP_KS = list(range(2, 21))
+#: Songs whose long-form features one task turns into vectors (about).
+SONGS_PER_TASK = 20_000
 
 
 def song_features(spark: SparkSession, data_dir: str, keep=("title",)) -> DataFrame:
@@ -134,6 +136,19 @@ def listener_cluster_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
         "share", F.when(total > 0, F.col("plays") / total))
 
 
+def feature_vectors(with_genre: DataFrame, genre_names: list[str], names: list[str]) -> DataFrame:
+    """One row per song with its extended features as columns ``names``.
+
+    A song's row becomes dozens on the way, so of many songs a task gets a
+    bounded number, with all rows of each.
+    """
+    tasks = -(-with_genre.count() // SONGS_PER_TASK)
+    if tasks > with_genre.sparkSession.sparkContext.defaultParallelism:
+        with_genre = with_genre.repartition(tasks, "song_id")
+    long = feat.extended_features(with_genre, genre_names)
+    return long.groupBy("song_id").pivot("feature", names).agg(F.first("value"))
+
+
 def cluster_songs_extended(spark: SparkSession, data_dir: str, k: int = 7,
                            out_dir: str | None = None) -> DataFrame:
     """Seven clusters over scaled features plus one-hot mode and genre."""
@@ -141,9 +156,8 @@ def cluster_songs_extended(spark: SparkSession, data_dir: str, k: int = 7,
     scaled, _ = feat.scaled_features(tracks, keep=["mode"])
     with_genre = materialize(spark, feat.song_genres(scaled, genres))
     genre_names = feat.genre_list(with_genre)
-    long = feat.extended_features(with_genre, genre_names)
     names = [*SCALED_FEATURES, "mode_0", "mode_1", *[f"genre_{g}" for g in genre_names]]
-    wide = materialize(spark, long.groupBy("song_id").pivot("feature", names).agg(F.first("value")))
+    wide = materialize(spark, feature_vectors(with_genre, genre_names, names))
     cols = [f"f{i}" for i in range(len(names))]
     wide = wide.select("song_id", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
     centres = km.fit_centres(wide, cols, k)

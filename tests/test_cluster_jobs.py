@@ -94,3 +94,13 @@ def test_only_unlabelled_tracks_are_labelled(spark, sf_dir):
     got = classify.label_unlabelled_tracks(spark, sf_dir)
     known = read_table(spark, sf_dir, "genre_labels").filter("genre is not null")
     assert got.count() > 0 and got.join(known, "track_id", "left_semi").isEmpty()
+
+
+def test_vectors_of_many_songs_are_made_by_many_tasks(spark, monkeypatch):
+    """Made-up songs of two genres."""
+    monkeypatch.setattr(clusters, "SONGS_PER_TASK", 10)
+    songs = spark.range(200).select(F.concat(F.lit("S"), "id").alias("song_id"), *[F.lit(2.0).alias(c) for c in SCALED_FEATURES],
+                                    F.lit(1).alias("mode"), F.when(F.col("id") < 50, "Jazz").otherwise("Rock").alias("genre"))
+    made = clusters.feature_vectors(songs, ["Jazz", "Rock"], [*SCALED_FEATURES, "mode_0", "mode_1", "genre_Jazz", "genre_Rock"])
+    assert made.select(F.spark_partition_id()).distinct().count() > 10
+    assert made.count() == 200 and made.filter("genre_Jazz = 5 AND genre_Rock = 1 AND mode_1 = 5 AND mode_0 = 1").count() == 50
