@@ -128,6 +128,13 @@ def test_long_passages_are_cut_from_documents_that_stay(spark):
     assert left[1]["text"] == texts[1] and left[2]["text"] is None
 
 
+def test_benchmark_passages_are_found_and_cut_by_one_python_process_per_task(spark):
+    items = spark.createDataFrame([("a", " ".join(prose(1, 100)))], "item_id string, text string")
+    left = decontamination.remove_contamination(docs(spark, ["one text"]), items)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("MapInArrow|ArrowEvalPython|BatchEvalPython|MapInPandas", plan)) == 1
+
+
 def test_small_blocks_of_items_find_the_same(spark, monkeypatch):
     table = spark.createDataFrame([(str(i), " ".join(prose(i, 20))) for i in range(6)], "item_id string, text string")
     texts = docs(spark, [" ".join(prose(1, 20) + prose(4, 20)), "nothing here"])
