@@ -108,3 +108,11 @@ def test_genres_that_sound_different_are_told_apart(spark):
     one = training.filter("genre = 'loud'")
     assert {(r["predicted"], r["probability"]) for r in sound.predict(sound.fit(one), test).collect()} == {("loud", 1.0)}
     assert sound.fit(songs.limit(0)) is None
+
+
+def test_search_counts_a_word_that_a_document_lists_twice(spark):
+    queries = spark.createDataFrame([(1, "sea", 1.0)], "query int, word string, weight double")
+    documents = spark.createDataFrame([("a", "sea", 0.3), ("a", "sea", 0.3), ("b", "sea", 0.5)],
+                                      "document string, word string, weight double")
+    got = search.top_matches(queries, documents).orderBy("rank").collect()
+    assert [(r["document"], r["score"]) for r in got] == [("a", 0.6), ("b", 0.5)]
