@@ -70,16 +70,21 @@ def rerank(spark: SparkSession, plays: DataFrame, clustered: DataFrame,
     A song reached from several seeds keeps its smallest score. Order: the
     user's plays of the song's genre (missing = 0) descending, then score,
     then song_id.
+
+    Songs get their genre while they are still one short list per seed, and a
+    listener's genre plays come as one map, so a listener's songs are shuffled
+    once for all the steps that follow.
     """
     seeds = materialize(spark, top_seeds(plays, clustered, n_seeds))
-    lists = materialize(spark, seed_neighbours(spark, seeds, clustered, k, False))
+    lists = materialize(spark, seed_neighbours(spark, seeds, clustered, k, False).join(song_genres, "song_id", "left"))
     pooled = (seeds.select("user_id", F.col("song_id").alias("seed_id"))
-              .join(lists, "seed_id")
-              .groupBy("user_id", "song_id").agg(F.min("score").alias("score")))
-    with_genre = (pooled.join(song_genres, "song_id", "left")
-                  .join(user_genre_plays.withColumnRenamed("plays", "genre_plays"),
-                        ["user_id", "genre"], "left")
-                  .withColumn("genre_plays", F.coalesce("genre_plays", F.lit(0)).cast("long")))
+              .join(lists.select("seed_id", "song_id", "score", "genre"), "seed_id")
+              .select("user_id", "song_id", "score", "genre").repartition("user_id")
+              .groupBy("user_id", "song_id", "genre").agg(F.min("score").alias("score")))
+    favourites = (user_genre_plays.filter(F.col("genre").isNotNull()).groupBy("user_id")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("genre", "plays"))).alias("favourites")))
+    with_genre = (pooled.join(favourites, "user_id", "left")
+                  .withColumn("genre_plays", F.coalesce(F.element_at("favourites", F.col("genre")), F.lit(0)).cast("long")))
     order = Window.partitionBy("user_id").orderBy(
         F.desc("genre_plays"), F.asc("score"), F.asc("song_id"))
     return (with_genre.withColumn("rank", F.row_number().over(order).cast("int"))

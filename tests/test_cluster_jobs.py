@@ -1,6 +1,7 @@
 """Clusters, sweeps, re-ranking and approximate jobs, recomputed from what they return."""
 
 import json
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from songlytics.functions.features import SCALED_FEATURES
 from songlytics.operators import clustering
+from songlytics.operators import recommend as rec_ops
 from songlytics.plans import classify, clusters, lyrics, plays, recommend
 from songlytics.sources.tables import read_table
 
@@ -104,3 +106,15 @@ def test_vectors_of_many_songs_are_made_by_many_tasks(spark, monkeypatch):
     made = clusters.feature_vectors(songs, ["Jazz", "Rock"], [*SCALED_FEATURES, "mode_0", "mode_1", "genre_Jazz", "genre_Rock"])
     assert made.select(F.spark_partition_id()).distinct().count() > 10
     assert made.count() == 200 and made.filter("genre_Jazz = 5 AND genre_Rock = 1 AND mode_1 = 5 AND mode_0 = 1").count() == 50
+
+
+def test_reranking_shuffles_the_songs_of_a_listener_once(spark):
+    plays = spark.createDataFrame([("u", "a", 3, None, None)], "user_id string, song_id string, play_count bigint, reported_at timestamp, received_at timestamp")
+    songs = spark.createDataFrame([(s, 0, x, x, x, x) for s, x in (("a", 0.1), ("b", 0.2), ("c", 0.5))],
+                                  ["song_id", "cluster", *SCALED_FEATURES])
+    genres = spark.createDataFrame([("b", "Rock"), ("c", "Folk")], "song_id string, genre string")
+    likes = spark.createDataFrame([("u", "Folk", 7)], "user_id string, genre string, plays bigint")
+    got = rec_ops.rerank(spark, plays, songs, genres, likes)
+    assert [(r["rank"], r["song_id"], r["genre_plays"]) for r in got.orderBy("rank").collect()] == [(1, "c", 7), (2, "b", 0)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(user_id#\d+, (song_id|genre)#", plan)
