@@ -1,5 +1,6 @@
 """Small hand-built inputs for bag-text parsing and lyric-line decoding."""
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from songlytics.operators import words
@@ -92,3 +93,15 @@ def test_bags_of_many_lines_are_decoded_by_many_tasks(spark, monkeypatch):
     assert bags.select(F.spark_partition_id()).distinct().count() > 10
     assert {(r["track_id"], r["word"], r["count"]) for r in bags.collect()} == {
         (f"TR{n % 100}", word, count) for n in range(2, 102) for word, count in (("one", n), ("two", 1))}
+
+
+def test_labels_join_bags_before_their_words_are_decoded(spark):
+    lines = [("f", 1, "%sea,sky"), ("f", 2, "T1,1,1:2,2:1"), ("f", 3, "T2,2,1:1"), ("f", 4, "T3,3")]
+    table = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    genres = spark.createDataFrame([("T1", "Rock"), ("T3", "Folk"), ("T4", "Jazz")], "track_id string, genre string")
+    bags = src.track_bags(table, genres)
+    assert sorted(map(str, bags.select("track_id", "genre", "word", "count").collect())) == sorted(map(str, [
+        Row(track_id="T1", genre="Rock", word="sea", count=2), Row(track_id="T1", genre="Rock", word="sky", count=1),
+        Row(track_id="T3", genre="Folk", word=None, count=None)]))
+    plan = bags._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join Inner")  # the join feeds the step that makes one row per word
