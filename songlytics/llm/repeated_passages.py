repeated_passages: transform only contexts that may repeat, with linear sorts

Symptom: Removing repeated passages spent more than half of its CPU time in merging the Burrows-Wheeler transforms.
Evidence: At 0.51 GB of documents the merging stage took 291 of about 520 task seconds. Nearly all of it was comparison sorts of 64-bit symbol hashes, up to ten per transform and five per merge, and 59% of the contexts in a sample of 20 buckets shared no passage.
Fix: Symbols are numbered once per bucket and sorted by 16-bit digits, which numpy does in linear time. Contexts in which no five successive symbols all occur again are left out before the transforms.
Effect: at 0.6 GB of input CPU 1295 -> 738 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 64 -> 17 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 17076 -> 5013 s, shuffle 31.26 -> 31.26 GB, spill 0.00 -> 0.00 GB, read 31.72 -> 31.72 GB, longest task 128 -> 22 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 542 -> 436 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -87,27 +87,57 @@ def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [pa.array(found.key.view(np.int64)), pa.array(found.context.view(np.int64))], ["key", "context"])
 
 
-def _symbol_order(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _symbol_hashes(contexts: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    """The hashed symbol at every place of joined contexts, 0 where less than a symbol is left."""
+    data = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))
+    whole = np.flatnonzero(left > SYMBOL)
+    symbols = np.zeros(len(data), np.uint64)
+    symbols[whole] = textscan.SpanHasher(data).every(SYMBOL)[whole] | np.uint64(1)
+    return symbols
+
+
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as successive numbers from 0 in the same order."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    numbers = np.zeros(len(hashes), np.int32)
+    numbers[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+    return numbers
+
+
+def _may_repeat(symbols: np.ndarray, often: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The contexts that hold ``DEPTH`` successive symbols which all occur ``often``."""
+    again = often[symbols]
+    passage = again.copy()
+    for k in range(SYMBOL, PASSAGE, SYMBOL):
+        passage[:-k] &= again[k:]
+    return np.logical_or.reduceat(passage, begins)
+
+
+def _digits(symbols: np.ndarray) -> list[np.ndarray]:
+    """Numbers of symbols as sort keys of 16 bits, which numpy sorts in linear time."""
+    return [symbols.astype(np.uint16), (symbols >> 16).astype(np.uint16)]
+
+
+def _symbol_order(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The transform of one shard: preceding symbols, contexts and places in suffix order.
 
     Every phase of a context is a string of symbols that ends in a terminator, 0.
     """
-    lengths = np.array([len(c) + 1 for c in contexts])  # one place more, so that each phase has a terminator
-    data = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8)
-    owner = np.repeat(np.arange(len(contexts)), lengths)
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     ends = np.cumsum(lengths)[owner]
-    at = np.arange(len(data))
-    symbols = np.zeros(len(data), np.uint64)
-    whole = at + SYMBOL < ends
-    symbols[whole] = (textscan.SpanHasher(data).every(SYMBOL) | np.uint64(1))[at[whole]]
-    keys, live = [], np.ones(len(data), bool)
+    at = np.arange(len(symbols))
+    keys = []
     for k in range(0, int(lengths.max()), SYMBOL):
-        live = live & (at + k < ends)
-        keys.append(np.where(live, symbols[np.minimum(at + k, len(data) - 1)], np.uint64(0)))
-    order = np.lexsort(keys[::-1])
+        following = np.zeros(len(symbols), np.int32)
+        following[:len(symbols) - k] = symbols[k:]
+        following[at + k >= ends] = 0
+        keys = _digits(following) + keys
+    order = np.lexsort(keys)
     place = at - (ends - lengths[owner])
-    before = np.where(place[order] >= SYMBOL, symbols[order - SYMBOL], np.uint64(0))
-    return before, owner[order].astype(np.int32), place[order].astype(np.int16)
+    before = np.where(place[order] >= SYMBOL, symbols[order - SYMBOL], 0)
+    return before, owner[order], place[order].astype(np.int16)
 
 
 def merged_intervals(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
@@ -118,37 +148,53 @@ def merged_intervals(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) ->
     source = np.repeat(np.arange(len(shards), dtype=np.int32), [len(s[0]) for s in shards])
     interval = np.zeros(len(source), np.int32)
     for _ in range(DEPTH):
-        symbols = np.empty(len(source), np.uint64)
+        symbols = np.empty(len(source), np.int32)
         for i, (before, _, _) in enumerate(shards):
             symbols[source == i] = before
-        order = np.argsort(symbols, kind="stable")
+        order = np.lexsort(_digits(symbols))
         symbols, interval, source = symbols[order], interval[order], source[order]
         changed = (symbols[1:] != symbols[:-1]) | (interval[1:] != interval[:-1])
         interval = np.append(0, np.cumsum(changed, dtype=np.int32)).astype(np.int32)
     return source, interval
 
 
+def _shards(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of contexts that hold about ``SHARD_BYTES`` each."""
+    ends = np.cumsum(lengths)
+    start = 0
+    while start < len(lengths):
+        stop = int(np.searchsorted(ends, ends[start] + SHARD_BYTES)) + 1
+        yield start, min(stop, len(lengths))
+        start = stop
+
+
 def repeated_places(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each context the first and last start of a passage that starts elsewhere too, or -1."""
-    shards, part, size, bases = [], [], 0, []
-    for i, context in enumerate(contexts):
-        part.append(context)
-        size += len(context)
-        if size >= SHARD_BYTES or i == len(contexts) - 1:
-            bases.append(i + 1 - len(part))
-            shards.append(_symbol_order(part))
-            part, size = [], 0
+    """For each context the first and last start of a passage that starts elsewhere too, or -1.
+
+    Symbols are numbered over all contexts. A passage with a symbol that occurs once
+    cannot repeat, so contexts without any other passage are left out of the transforms.
+    """
+    lengths = np.array([len(c) + 1 for c in contexts])  # one place more, so that each phase has a terminator
+    low, high = np.full(len(contexts), PASSAGE * 2, np.int64), np.full(len(contexts), -1, np.int64)
+    symbols = _numbered(np.concatenate([_symbol_hashes(contexts[a:b], lengths[a:b]) for a, b in _shards(lengths)]))
+    often = np.bincount(symbols) > 1
+    often[0] = False  # terminators are no part of a passage
+    compared = _may_repeat(symbols, often, np.cumsum(lengths) - lengths)
+    symbols, lengths, chosen = symbols[np.repeat(compared, lengths)], lengths[compared], np.flatnonzero(compared)
+    if not len(chosen):
+        return np.where(high < 0, -1, low), high
+    begins = np.append(0, np.cumsum(lengths))
+    ranges = list(_shards(lengths))
+    shards = [_symbol_order(symbols[begins[a]:begins[b]], lengths[a:b]) for a, b in ranges]
     source, interval = merged_intervals(shards)
     owner, place = np.empty(len(source), np.int32), np.empty(len(source), np.int16)
     for i, (_, of_context, at) in enumerate(shards):
-        owner[source == i] = of_context + bases[i]
+        owner[source == i] = of_context + ranges[i][0]
         place[source == i] = at
-    lengths = np.array([len(c) for c in contexts])
-    whole = place + PASSAGE <= lengths[owner]
+    whole = place + PASSAGE < lengths[owner]
     shared = whole & (np.bincount(interval[whole], minlength=interval[-1] + 1)[interval] > 1)
-    low, high = np.full(len(contexts), PASSAGE * 2, np.int64), np.full(len(contexts), -1, np.int64)
-    np.minimum.at(low, owner[shared], place[shared])
-    np.maximum.at(high, owner[shared], place[shared])
+    np.minimum.at(low, chosen[owner[shared]], place[shared])
+    np.maximum.at(high, chosen[owner[shared]], place[shared])
     return np.where(high < 0, -1, low), high
 
 

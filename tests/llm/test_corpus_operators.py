@@ -105,6 +105,26 @@ def test_repeated_passages_equal_brute_force(spark, crowded, monkeypatch):
         assert bytes(got[i]["kept"]) == bytes(np.frombuffer(d, np.uint8)[~gone])
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 500])
+def test_only_contexts_that_may_repeat_are_transformed(shard_bytes, monkeypatch):
+    rng = random.Random(5)
+    shared, lone = "".join(rng.choices("abc ", k=320)).encode(), ["".join(rng.choices("abc ", k=300)).encode() for _ in range(20)]
+    mixed = lone[0][:150] + lone[1][:150]  # all its symbols repeat, but no passage does
+    contexts = [*lone[:9], shared[:250], b"x" * 260, shared[30:], *lone[9:], shared[60:290], mixed]
+    starts = {}
+    for i, c in enumerate(contexts):
+        for k in range(len(c) - 199):
+            starts.setdefault(c[k:k + 200], []).append((i, k))
+    found = [[k for same in starts.values() if len(same) > 1 for j, k in same if j == i] for i in range(len(contexts))]
+    merge, sizes = repeated_passages.merged_intervals, []
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeated_passages, "merged_intervals", lambda shards: sizes.append(sum(len(s[0]) for s in shards)) or merge(shards))
+    first, last = repeated_passages.repeated_places(contexts)
+    assert list(zip(first, last)) == [(min(f), max(f)) if f else (-1, -1) for f in found]
+    assert sizes == [sum(len(c) + 1 for c, f in zip(contexts, found) if f or c == mixed)]
+    assert all((places == -1).all() for places in repeated_passages.repeated_places(lone))
+
+
 def test_benchmark_passages_equal_brute_force(spark):
     items = [("a", " ".join(prose(5, 30))), ("b", "Tiny item here"), ("c", None), (None, " ".join(prose(6, 14))), ("b", "Tiny item here")]
     texts = [" ".join(prose(7, 40) + prose(5, 30)[4:20] + prose(8, 5)), "so a TINY, item; here it is", "tiny item", None, "",
