@@ -54,7 +54,7 @@ def _merged_job(spark: SparkSession, folder: str, work: str, pattern: str, files
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = _land(spark, batch, f"{work}/landing", batch_id)
-        runner.overwrite_partitions(partial(landed).withColumn("batch", F.lit(batch_id)), output, ["batch"])
+        runner.overwrite_partitions(partial(landed).withColumn("batch", F.lit(batch_id)), output, ["batch"], False)
 
     runner.run_available(report_stream(spark, folder, pattern, files_per_batch), handle,
                          f"{work}/checkpoint")

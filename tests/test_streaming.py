@@ -240,3 +240,13 @@ def test_totals_survive_a_stop_between_landing_and_sums(spark, sf_dir, tmp_path,
     columns = ["user_id", "song_id", "plays", "reports"]
     assert got.select(columns).exceptAll(want.select(columns)).isEmpty()
     assert got.count() == want.count()
+
+
+def test_sums_of_a_batch_are_written_by_the_tasks_that_made_them(spark, sf_dir, tmp_path):
+    read_table(spark, sf_dir, "play_counts").write.parquet(str(tmp_path / "in"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        s_reports.user_song_totals(spark, str(tmp_path / "in"), str(tmp_path / "work"), "*.parquet", None)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len([f for f in os.listdir(tmp_path / "work" / "partial" / "batch=0") if f.endswith(".parquet")]) > 1
