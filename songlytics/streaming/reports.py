@@ -102,9 +102,8 @@ def genre_plays_daily(spark: SparkSession, folder: str, work: str, catalogue: Da
     genres = materialize(spark, song_genres(catalogue, genre_labels).select("song_id", "genre"))
 
     def partial(reports: DataFrame) -> DataFrame:
-        plays = (reports.filter(F.col("play_count") >= 0).groupBy("day", "user_id", "song_id")
-                 .agg(F.sum("play_count").alias("plays")))
-        return plays.join(genres, "song_id").groupBy("day", "genre", "user_id").agg(F.sum("plays").alias("plays"))
+        return (reports.filter(F.col("play_count") >= 0).join(genres, "song_id")
+                .groupBy("day", "genre", "user_id").agg(F.sum("play_count").alias("plays")))
 
     parts = _merged_job(spark, folder, work, pattern, files_per_batch, partial)
     per_user = parts.groupBy("day", "genre", "user_id").agg(F.sum("plays").alias("plays"))

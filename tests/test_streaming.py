@@ -7,6 +7,7 @@ arrive shows that a restart neither loses nor repeats rows.
 
 import os
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from songlytics.operators.plays import user_song_plays
 from songlytics.plans import classify, ingest, lyrics
-from songlytics.sources.tables import read_table
+from songlytics.sources.tables import PLAY_COUNTS, read_table
 from songlytics.streaming import ingest as s_ingest
 from songlytics.streaming import phrases as s_phrases
 from songlytics.streaming import reports as s_reports
@@ -250,3 +251,27 @@ def test_sums_of_a_batch_are_written_by_the_tasks_that_made_them(spark, sf_dir,
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len([f for f in os.listdir(tmp_path / "work" / "partial" / "batch=0") if f.endswith(".parquet")]) > 1
+
+
+def test_daily_plays_are_shuffled_once_a_batch(spark, tmp_path, monkeypatch):
+    """Reports with copies in one batch and across two, unusable counts and missing fields."""
+    day, later = datetime(2024, 5, 1, 9), datetime(2024, 5, 2, 9)
+    rows = [("u1", "s1", 2, day, day), ("u1", "s1", 2, day, day), ("u1", "s1", 3, day, later), ("u2", "s1", 0, day, day),
+            ("u2", "s1", None, day, day), ("u2", "s2", -1, day, day), ("u2", None, 4, day, day), ("u3", "s9", 5, day, day)]
+    more = [("u1", "s1", 2, day, day), ("u1", "s2", 7, day, later), ("u3", "s2", 1, None, later), (None, "s2", 1, later, later)]
+    for part in (rows, more):
+        spark.createDataFrame(part, PLAY_COUNTS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        time.sleep(0.1)
+    tracks = spark.createDataFrame([("t1", "s1", 2000), ("t2", "s1", 2001), ("t3", "s2", 2002)], "track_id string, song_id string, year int")
+    labels = spark.createDataFrame([("t1", "rock"), ("t2", "rock"), ("t3", "pop"), ("t3", None)], "track_id string, genre string")
+    write, plans = runner.overwrite_partitions, []
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(runner, "overwrite_partitions", noted)
+    got = run(s_reports.genre_plays_daily, spark, str(tmp_path / "in"), str(tmp_path / "w"), catalogue=tracks, genre_labels=labels)
+    assert {tuple(r) for r in got.collect()} == {
+        (day.date(), "rock", 10, 2), (day.date(), "pop", 7, 1), (None, "pop", 1, 1), (later.date(), "pop", 1, 1)}
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
